@@ -69,3 +69,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package's functions usable in Python workers without installing it.
+
+    Operators that run Python inside tasks (Arrow-batched functions, stateful stream
+    functions, the replay source) call this. Functions and classes of this package are
+    then serialized by value with the task, so executors and the driver-side planner
+    need nothing beyond PySpark, pandas and PyArrow.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(package)
+    except ValueError:
+        pass
