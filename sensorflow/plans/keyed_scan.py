@@ -96,22 +96,37 @@ def chunk_hot_keys(df: DataFrame, keys: list[str], order_col: str,
     return ChunkedInput(staged.drop("__ks_c"), True, hot_bound, len(bounds) + 1)
 
 
+def plan_chunks(df: DataFrame, keys: list[str] | str, order_col: str,
+                max_group_rows: int | None = None) -> ChunkedInput:
+    """Chunk assignment to share between several scans of the same keys and order."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return chunk_hot_keys(df, keys, order_col, max_group_rows)
+
+
 def _not_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
 def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, scans: list[Scan],
-               max_group_rows: int | None = None) -> DataFrame:
+               max_group_rows: int | None = None, chunking: ChunkedInput | None = None,
+               keep_chunks: bool = False) -> DataFrame:
     """Add the ``scans`` outputs to ``df``, scanning each key in ``order``.
 
     ``order`` must be unique within a key; its first column decides the chunks.
     ``max_group_rows`` fixes the hot-key threshold (default: derived from input size
-    and shuffle parallelism).
+    and shuffle parallelism). A later scan over the output of ``keep_chunks=True``
+    can pass the same ``chunking`` (see :func:`plan_chunks`) to skip re-planning.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
-    chunked = chunk_hot_keys(df, keys, order[0], max_group_rows)
-    base_cols = [c for c in df.columns]
+    if chunking is None:
+        chunked = chunk_hot_keys(df, keys, order[0], max_group_rows)
+        base_cols = [c for c in df.columns]
+    else:
+        chunked = ChunkedInput(df, chunking.split, chunking.hot_bound, chunking.n_chunks)
+        base_cols = [c for c in df.columns if c not in ("__ks_chunk", "__ks_hot")]
+    if keep_chunks:
+        base_cols = base_cols + ["__ks_chunk", "__ks_hot"]
 
     w = Window.partitionBy(*keys, "__ks_chunk").orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
