@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters a JVM ``String.trim`` removes: every code point up to U+0020.
-_JVM_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 # A Java ``Double.toString`` result with at most this many significant digits is
 # already the shortest text that reads back to the same double.
@@ -21,9 +19,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters a JVM ``String.trim`` removes: every code point up to U+0020.
+_JVM_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def jvm_trim(c: Column | str) -> Column:
     """Strip code points U+0000..U+0020 at both ends (tabs included, U+00A0 kept)."""
-    return F.regexp_replace(_col(c), _JVM_TRIM_PATTERN, "")
+    return F.btrim(_col(c), F.lit(_JVM_TRIM_CHARS))
 
 
 def jvm_space_split(c: Column | str) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorflow.jobs import (custom_jobs, feed_jobs, reading_delivery, reading_state,
+from sensorflow.jobs import (custom_jobs, feed_jobs, quality_jobs, reading_delivery, reading_state,
                              reading_windows, stream_jobs, word_jobs)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -76,4 +76,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "keyed_fold_user": custom_jobs.keyed_fold_user,
         "custom_sink_writer": custom_jobs.custom_sink_writer,
         "custom_sensor_source": custom_jobs.custom_sensor_source,
+    "redelivered_readings": quality_jobs.redelivered_readings,
+    "sensor_value_quality": quality_jobs.sensor_value_quality,
+    "late_rows_per_sensor": quality_jobs.late_rows_per_sensor,
 }

@@ -34,14 +34,22 @@ def window_starts(time: Column, size: int, slide: int | None = None, offset: int
     base = time - F.pmod(time - F.lit(offset % slide), F.lit(slide))
     count = math.ceil(size / slide)
     starts = [base - F.lit(k * slide) for k in range(count)]
+    if size % slide == 0:
+        # Every candidate start covers the time; no per-row filtering needed.
+        return F.array(*starts)
     return F.filter(F.array(*starts), lambda s: s + F.lit(size) > time)
 
 
 def assign_windows(df: DataFrame, time_col: str, size: int, slide: int | None = None,
                    offset: int = 0) -> DataFrame:
     """One row per (row, window containing it), with ``window_start`` and ``window_end``."""
-    return (df.withColumn("window_start", F.explode(window_starts(F.col(time_col), size, slide,
-                                                                  offset)))
+    slide = slide or size
+    t = F.col(time_col)
+    if slide == size:
+        start = t - F.pmod(t - F.lit(offset % slide), F.lit(slide))
+    else:
+        start = F.explode(window_starts(t, size, slide, offset))
+    return (df.withColumn("window_start", start)
             .withColumn("window_end", F.col("window_start") + F.lit(size)))
 
 
