@@ -157,6 +157,51 @@ def keyed_fold(df: DataFrame, reduce_fn: Callable[[dict, dict], dict], output_sc
             .mapInArrow(run, output_schema))
 
 
+def keyed_process_stream(stream: DataFrame, fn: KeyedProcessFunction, key: str = "id",
+                         order: str = "seq", clock: str = "arrived_at") -> DataFrame:
+    """Run ``fn`` on a stream: state and timers survive batches and restarts.
+
+    Timers are event-time timeouts on ``clock`` (watermark delay 0): a key's timers fire
+    once the stream's clock passes them, even if the key sends nothing more. The state
+    dict and pending timers are kept as JSON in Spark's state store.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    ship_package(stream.sparkSession)
+    names = [f.split()[0] for f in fn.output_schema.split(",")]
+
+    def fold(k, pdfs, state):
+        import pandas as pd
+
+        saved, timers = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ({}, [])
+        ctx = TimerContext(0)
+        ctx.timers = set(timers)
+        out: list = []
+        if state.hasTimedOut:
+            _fire_due(fn, k[0], saved, ctx, state.getCurrentWatermarkMs() * 1000, out)
+        else:
+            parts = [p for p in pdfs if len(p)]
+            if k[0] is None or not parts:
+                return
+            rows = pd.concat(parts, ignore_index=True).sort_values(order, kind="stable")
+            for rec in rows.to_dict("records"):
+                t = int(rec["__clock_us"])
+                _fire_due(fn, k[0], saved, ctx, t, out)
+                ctx.clock_us = t
+                out.extend(fn.process(k[0], rec, saved, ctx))
+        state.update((json.dumps(saved), json.dumps(sorted(ctx.timers))))
+        if ctx.timers:
+            state.setTimeoutTimestamp(min(ctx.timers) // 1000 + 1)
+        if out:
+            yield pd.DataFrame(out, columns=names)
+
+    staged = (stream.withWatermark(clock, "0 seconds")
+              .withColumn("__clock_us", F.unix_micros(F.col(clock))))
+    return staged.groupBy(key).applyInPandasWithState(
+        fold, fn.output_schema, "state string, timers string", "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
 class RisingProcess(KeyedProcessFunction):
     """The rising-temperature rule written as a process function (state + timers)."""
 

@@ -1,0 +1,59 @@
+"""Distributed, reproducible sensor readings (a load and demo source).
+
+Each sensor has a base temperature ``base + spread * N(0,1)``; every tick it reports
+``base_i + spread * N(0,1)``. Normal draws come from Box-Muller over ``xxhash64`` of
+(seed, sensor, tick, stream), so the same rows appear under any partitioning and on
+every replay. The batch form covers a fixed number of ticks; the stream form follows
+Spark's ``rate`` source, one tick per ``sensors`` consecutive rate values.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_MASK53 = (1 << 53) - 1
+
+
+def _uniform(*parts: Column) -> Column:
+    """A uniform draw in (0, 1] from a hash of ``parts``."""
+    h = F.xxhash64(*parts)
+    return (F.bitwise_and(h, F.lit(_MASK53)).cast("double") + F.lit(1.0)) / F.lit(float(1 << 53))
+
+
+def _normal(seed: int, *parts: Column) -> Column:
+    u1 = _uniform(F.lit(seed), *parts, F.lit(1))
+    u2 = _uniform(F.lit(seed), *parts, F.lit(2))
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def readings_from_ticks(ticks: DataFrame, sensors: int, seed: int, base: float, spread: float,
+                        start_ms: int, tick_ms: int) -> DataFrame:
+    """Rows for a DataFrame of ``value`` numbers: sensor = value mod sensors, tick = value div sensors."""
+    sensor = (F.col("value") % F.lit(sensors) + 1).cast("long")
+    tick = F.floor(F.col("value") / F.lit(sensors)).cast("long")
+    sensor_base = F.lit(base) + F.lit(spread) * _normal(seed, sensor, F.lit(-1))
+    temperature = sensor_base + F.lit(spread) * _normal(seed, sensor, tick)
+    time_ms = F.lit(start_ms) + tick * F.lit(tick_ms)
+    return ticks.select(F.col("value").alias("seq"),
+                        F.concat(F.lit("sensor"), sensor.cast("string")).alias("id"),
+                        F.floor(time_ms / 1000).cast("long").alias("time"),
+                        temperature.alias("temperature"))
+
+
+def generate_readings(spark: SparkSession, sensors: int = 10, ticks: int = 100, seed: int = 0,
+                      base: float = 60.0, spread: float = 20.0, start_ms: int = 1_735_689_600_000,
+                      tick_ms: int = 500, partitions: int | None = None) -> DataFrame:
+    """``sensors * ticks`` readings: ``seq, id, time, temperature`` (time in epoch seconds)."""
+    values = spark.range(0, sensors * ticks, numPartitions=partitions).withColumnRenamed("id", "value")
+    return readings_from_ticks(values, sensors, seed, base, spread, start_ms, tick_ms)
+
+
+def generated_reading_stream(spark: SparkSession, sensors: int = 10, rows_per_second: int = 20,
+                             seed: int = 0, base: float = 60.0, spread: float = 20.0,
+                             tick_ms: int = 500) -> DataFrame:
+    """Unbounded readings driven by the ``rate`` source, partitioned like it."""
+    rate = (spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load())
+    return readings_from_ticks(rate, sensors, seed, base, spread, 1_735_689_600_000, tick_ms)
