@@ -20,7 +20,7 @@ _MASK53 = (1 << 53) - 1
 def _uniform(*parts: Column) -> Column:
     """A uniform draw in (0, 1] from a hash of ``parts``."""
     h = F.xxhash64(*parts)
-    return (F.bitwise_and(h, F.lit(_MASK53)).cast("double") + F.lit(1.0)) / F.lit(float(1 << 53))
+    return (h.bitwiseAND(F.lit(_MASK53)).cast("double") + F.lit(1.0)) / F.lit(float(1 << 53))
 
 
 def _normal(seed: int, *parts: Column) -> Column:
