@@ -102,3 +102,30 @@ def test_window_min_nan_wins(spark):
     r = _readings(spark, [(1, "s", 1, 3.0), (2, "s", 2, float("nan")), (3, "s", 3, None)])
     got = window_min(r, size=5).first().min_temperature
     assert got != got
+
+
+RISING_CASES = [
+    ([(0, 1.0), (1, 2.0)], [6]),
+    ([(0, 1.0), (1, 2.0), (3, 2.0)], [6]),
+    ([(0, 1.0), (1, 2.0), (3, 1.0)], []),
+    ([(0, 1.0), (1, 2.0), (6, 1.0)], [6]),
+    ([(0, 1.0), (1, 2.0), (3, 3.0), (7, 4.0)], [6, 12]),
+    ([(0, -1.0), (1, 0.0), (2, 1.0)], []),
+]
+
+
+@pytest.mark.parametrize("rows,fires", RISING_CASES)
+def test_rising_alert_timer_rules(spark, rows, fires):
+    from sensorflow.operators.alerts import rising_alerts
+    from sensorflow.operators.custom import RisingProcess, keyed_process
+
+    df = spark.createDataFrame(
+        [(i + 1, "s", clock, float(t)) for i, (clock, t) in enumerate(rows)],
+        "seq bigint, id string, clock bigint, temperature double",
+    ).withColumn("arrived_at", F.timestamp_seconds("clock"))
+    for limit in (None, 1):
+        got = sorted(r.t for r in rising_alerts(df, max_group_rows=limit)
+                     .select(F.unix_seconds("fired_at").alias("t")).collect())
+        assert got == fires
+    by_process = sorted(r.fired_us // 1_000_000 for r in keyed_process(df, RisingProcess()).collect())
+    assert by_process == fires
