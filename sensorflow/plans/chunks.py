@@ -50,6 +50,33 @@ def chunk_bounds(df: DataFrame, order_col: str, n_chunks: int) -> list[float]:
     return sorted(set(float(b) for b in bounds if b is not None and not math.isnan(b)))
 
 
+def plan_bounds(df: DataFrame, order_col: str,
+                max_group_rows: int | None = None) -> tuple[int, int, list[float]]:
+    """Row count, group row limit and chunk bounds of ``order_col``, in one pass if possible.
+
+    The pass counts rows and takes quantiles at the resolution of twice the shuffle
+    parallelism, which is what inputs between the row limits need; only inputs so large
+    that the per-group cap binds take a second, finer pass.
+    """
+    parallelism = parallelism_of(df)
+    base = 2 * parallelism
+    probs = [i / base for i in range(1, base)]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx(F.col(order_col).cast("double"), probs, 4 * base * 100)
+                 .alias("q")).first()
+    total = int(row["n"] or 0)
+    limit = group_row_limit(total, parallelism, max_group_rows)
+    n_chunks = chunks_for(total, limit)
+    if total <= limit or n_chunks <= 1:
+        return total, limit, []
+    if n_chunks > base:
+        return total, limit, chunk_bounds(df, order_col, n_chunks)
+    coarse = [float(q) for q in (row["q"] or []) if q is not None and not math.isnan(q)]
+    picks = sorted({coarse[min(len(coarse) - 1, round(i * base / n_chunks) - 1)]
+                    for i in range(1, n_chunks)}) if coarse else []
+    return total, limit, picks
+
+
 def with_chunk(df: DataFrame, order_col: str, bounds: list[float], out_col: str) -> DataFrame:
     """Add ``out_col``: the index of the range of ``bounds`` that ``order_col`` falls in.
 

@@ -24,8 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.plans.chunks import (BROADCAST_ROWS, chunk_bounds, chunks_for, group_row_limit,
-                                     parallelism_of, with_chunk)
+from sensorflow.plans.chunks import BROADCAST_ROWS, plan_bounds, with_chunk
 
 def _nan():
     return F.lit(float("nan"))
@@ -75,16 +74,16 @@ class ChunkedInput:
 
 def chunk_hot_keys(df: DataFrame, keys: list[str], order_col: str,
                    max_group_rows: int | None = None) -> ChunkedInput:
-    """Assign ``_chunk`` (0 for ordinary keys) and ``_hot`` to every row."""
+    """Assign ``__ks_chunk`` (0 for ordinary keys) and ``__ks_hot`` to every row.
+
+    One pass over the input gives the row count and the chunk bounds; which keys are
+    hot is decided inside the plan from per-key counts.
+    """
+    total, limit, bounds = plan_bounds(df, order_col, max_group_rows)
+    if total <= limit or not bounds:
+        return ChunkedInput(df.withColumn("__ks_chunk", F.lit(0))
+                            .withColumn("__ks_hot", F.lit(False)), False, 0, 1)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__ks_n"))
-    stats = counts.agg(F.sum("__ks_n").alias("total"), F.max("__ks_n").alias("largest")).first()
-    total, largest = int(stats["total"] or 0), int(stats["largest"] or 0)
-    limit = group_row_limit(total, parallelism_of(df), max_group_rows)
-    if largest <= limit:
-        return ChunkedInput(df.withColumn("__ks_chunk", F.lit(0)).withColumn("__ks_hot", F.lit(False)),
-                            False, 0, 1)
-    n_chunks = chunks_for(total, limit)
-    bounds = chunk_bounds(df, order_col, n_chunks)
     hot = counts.where(F.col("__ks_n") > limit).select(*keys, F.lit(True).alias("__ks_hot"))
     # At most total / limit keys can exceed the limit: that bounds the broadcast.
     hot_bound = max(1, total // limit)

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.plans.chunks import (chunk_bounds, chunks_for, group_row_limit, parallelism_of,
-                                     with_chunk)
+from sensorflow.plans.chunks import plan_bounds, with_chunk
 
 
 def previous_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
@@ -22,9 +21,7 @@ def previous_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
 
     Null for the first row. ``order_col`` must be unique.
     """
-    total = df.count()
-    limit = group_row_limit(total, parallelism_of(df), max_group_rows)
-    bounds = chunk_bounds(df, order_col, chunks_for(total, limit))
+    _, _, bounds = plan_bounds(df, order_col, max_group_rows)
     staged = with_chunk(df, order_col, bounds, "_bucket")
     bucket_max = staged.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
     # One row per bucket and the bucket count is capped, so one ordered task suffices.
