@@ -62,7 +62,7 @@ def plan_bounds(df: DataFrame, order_col: str,
     base = 2 * parallelism
     probs = [i / base for i in range(1, base)]
     row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx(F.col(order_col).cast("double"), probs, 4 * base * 100)
+                 F.percentile_approx(F.col(order_col).cast("double"), probs, 10 * base)
                  .alias("q")).first()
     total = int(row["n"] or 0)
     limit = group_row_limit(total, parallelism, max_group_rows)
