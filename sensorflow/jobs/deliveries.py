@@ -73,10 +73,10 @@ def run_jump_alert_fanout(spark: SparkSession, tables_dir: str, out_dir: str) ->
     """Readings, 5-degree and 10-degree alerts as three outputs of one read of the feed."""
     parsed, bad = split_feed(feed_lines(spark, tables_dir))
     flagged = jump_flags(parsed, {"_p": 5.0, "_f": 10.0})
-    outputs = F.filter(F.array(F.lit("readings"), F.when(F.col("_p"), F.lit("process")),
-                               F.when(F.col("_f"), F.lit("flatmap"))), lambda x: x.isNotNull())
-    routed = flagged.select(F.explode(outputs).alias("output"), "seq", "id", "last_temperature",
-                            "temperature")
+    outputs = F.array(F.lit("readings"), F.when(F.col("_p"), F.lit("process")),
+                      F.when(F.col("_f"), F.lit("flatmap")))
+    routed = (flagged.select(F.explode(outputs).alias("output"), "seq", "id", "last_temperature",
+                             "temperature").where(F.col("output").isNotNull()))
     write_table(routed, os.path.join(out_dir, "outputs"), partition_by=("output",))
     write_table(bad, os.path.join(out_dir, "quarantine"))
 

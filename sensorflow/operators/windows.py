@@ -29,15 +29,15 @@ def _nan():
 
 
 def window_starts(time: Column, size: int, slide: int | None = None, offset: int = 0) -> Column:
-    """Array of the starts of every window ``[s, s + size)`` that contains ``time``."""
+    """Array of the candidate window starts for ``time`` (newest first).
+
+    When ``size`` is a multiple of ``slide`` every candidate contains ``time``;
+    otherwise the last may not, and :func:`assign_windows` drops it.
+    """
     slide = slide or size
     base = time - F.pmod(time - F.lit(offset % slide), F.lit(slide))
     count = math.ceil(size / slide)
-    starts = [base - F.lit(k * slide) for k in range(count)]
-    if size % slide == 0:
-        # Every candidate start covers the time; no per-row filtering needed.
-        return F.array(*starts)
-    return F.filter(F.array(*starts), lambda s: s + F.lit(size) > time)
+    return F.array(*[base - F.lit(k * slide) for k in range(count)])
 
 
 def assign_windows(df: DataFrame, time_col: str, size: int, slide: int | None = None,
@@ -47,10 +47,12 @@ def assign_windows(df: DataFrame, time_col: str, size: int, slide: int | None =
     t = F.col(time_col)
     if slide == size:
         start = t - F.pmod(t - F.lit(offset % slide), F.lit(slide))
+        out = df.withColumn("window_start", start)
     else:
-        start = F.explode(window_starts(t, size, slide, offset))
-    return (df.withColumn("window_start", start)
-            .withColumn("window_end", F.col("window_start") + F.lit(size)))
+        out = df.withColumn("window_start", F.explode(window_starts(t, size, slide, offset)))
+        if size % slide:
+            out = out.where(F.col("window_start") + F.lit(size) > t)
+    return out.withColumn("window_end", F.col("window_start") + F.lit(size))
 
 
 def with_watermark_before(df: DataFrame, order_col: str, time_col: str, out_col: str = "_watermark",

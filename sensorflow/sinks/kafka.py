@@ -1,31 +1,15 @@
-"""Kafka topics: reading the sensor topic and publishing record text.
+"""Publishing record text to a Kafka topic.
 
-Spark's Kafka connector (``spark-sql-kafka``) must be on the classpath; without it
-these functions raise a clear error. Payload building is separate, so it can be
-checked without a broker.
+Spark's Kafka connector (``spark-sql-kafka``) must be on the classpath. Payloads are
+built separately, so they can be checked without a broker.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def read_topic_stream(spark: SparkSession, servers: str, topic: str = "sensor",
-                      starting_offsets: str = "latest") -> DataFrame:
-    """The topic as a stream of ``value`` strings plus partition, offset and timestamp.
-
-    A query without a checkpoint starts at ``starting_offsets``; a restarted query
-    resumes from its checkpoint.
-    """
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return raw.select(F.col("value").cast("string").alias("value"),
-                      F.col("partition").alias("partition_no"),
-                      F.col("offset").alias("offset_no"),
-                      F.col("timestamp").alias("received_at"))
-
-
 def write_topic(payload: DataFrame, servers: str, topic: str = "sinkTest",
                 checkpoint: str | None = None):
     """Publish ``value`` without a key; a stream needs ``checkpoint`` and returns its query."""

@@ -129,3 +129,20 @@ def test_rising_alert_timer_rules(spark, rows, fires):
         assert got == fires
     by_process = sorted(r.fired_us // 1_000_000 for r in keyed_process(df, RisingProcess()).collect())
     assert by_process == fires
+
+
+@pytest.mark.parametrize("size,slide,offset", [(10, 4, 0), (7, 3, 2), (5, 5, 1), (8, 4, 28800)])
+def test_window_assignment_matches_enumeration(spark, size, slide, offset):
+    from sensorflow.operators.windows import assign_windows
+
+    times = [-7, -1, 0, 1, 3, 4, 9, 10, 11, 1735689642]
+    df = spark.createDataFrame([(t,) for t in times], "time bigint")
+    got = sorted((r.time, r.window_start) for r in assign_windows(df, "time", size, slide, offset).collect())
+    want = []
+    for t in times:
+        first = t - size + 1
+        s = first + ((offset - first) % slide)
+        while s <= t:
+            want.append((t, s))
+            s += slide
+    assert got == sorted(want)
