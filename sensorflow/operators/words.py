@@ -9,6 +9,11 @@ from sensorflow.functions.text import jvm_space_split
 from sensorflow.plans.keyed_scan import keyed_scan, running_count
 
 
+def drop_empty_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Drop zero-length lines; lines of spaces are kept."""
+    return lines.where(F.length(value) > 0)
+
+
 def tokenize(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token: ``keep`` columns, ``pos`` (0-based) and ``word``."""
     return lines.select(*keep, F.posexplode(jvm_space_split(F.col(value))).alias("pos", "word"))
@@ -32,7 +37,7 @@ def running_word_count(lines: DataFrame, order: str = "line_id", value: str = "v
     Empty lines are dropped first; lines of spaces give no token. Frequent words are
     split into chunks of lines by the keyed scan, so no task counts a whole hot word.
     """
-    tokens = tokenize(lines.where(F.length(value) > 0), value, keep=(order,))
+    tokens = tokenize(drop_empty_lines(lines, value), value, keep=(order,))
     scanned = keyed_scan(tokens, ["word"], [order, "pos"], [running_count("cnt")], max_group_rows)
     return scanned.select(F.col(order).alias("line_id"), F.col("pos").cast("int").alias("pos"),
                           "word", "cnt")

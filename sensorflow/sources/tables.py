@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,3 +31,8 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of text files: line_id, file_name, line_no, value."""
     return read_table(spark, tables_dir, "word_lines")
+
+
+def from_rows(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
+    """A bounded table from an inline collection with a fixed schema (small inputs only)."""
+    return spark.createDataFrame(rows, schema)
