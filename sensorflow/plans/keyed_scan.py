@@ -65,7 +65,7 @@ def running_min(col: str, out: str) -> Scan:
 
 @dataclass
 class ChunkedInput:
-    """Input with a ``_chunk`` column and a ``_hot`` flag; ``split`` tells if any key is hot."""
+    """Input with ``__ks_chunk`` and ``__ks_hot`` columns; ``split`` tells if keys may be hot."""
     df: DataFrame
     split: bool
     hot_bound: int
@@ -89,10 +89,12 @@ def chunk_hot_keys(df: DataFrame, keys: list[str], order_col: str,
     hot_bound = max(1, total // limit)
     if hot_bound <= BROADCAST_ROWS:
         hot = F.broadcast(hot)
-    staged = df.join(hot, keys, "left").withColumn("__ks_hot", F.coalesce("__ks_hot", F.lit(False)))
+    staged = df.join(hot, keys, "left")
     staged = with_chunk(staged, order_col, bounds, "__ks_c")
-    staged = staged.withColumn("__ks_chunk", F.when(F.col("__ks_hot"), F.col("__ks_c")).otherwise(F.lit(0)))
-    return ChunkedInput(staged.drop("__ks_c"), True, hot_bound, len(bounds) + 1)
+    is_hot = F.coalesce(F.col("__ks_hot"), F.lit(False))
+    staged = staged.select(*df.columns, is_hot.alias("__ks_hot"),
+                           F.when(is_hot, F.col("__ks_c")).otherwise(F.lit(0)).alias("__ks_chunk"))
+    return ChunkedInput(staged, True, hot_bound, len(bounds) + 1)
 
 
 def plan_chunks(df: DataFrame, keys: list[str] | str, order_col: str,
@@ -129,27 +131,26 @@ def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, sca
 
     w = Window.partitionBy(*keys, "__ks_chunk").orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.df.withColumn("__ks_pos", F.row_number().over(w))
+    local_cols = [F.row_number().over(w).alias("__ks_pos")]
     for i, s in enumerate(scans):
         if s.kind == "count":
-            local = local.withColumn(f"__ks_v{i}", F.col("__ks_pos").cast("bigint"))
+            local_cols.append(F.row_number().over(w).cast("bigint").alias(f"__ks_v{i}"))
         elif s.kind == "sum":
-            local = local.withColumn(f"__ks_v{i}", F.sum(s.col).over(run))
+            local_cols.append(F.sum(s.col).over(run).alias(f"__ks_v{i}"))
         elif s.kind == "first":
-            local = local.withColumn(f"__ks_v{i}", F.first(s.col).over(run))
+            local_cols.append(F.first(s.col).over(run).alias(f"__ks_v{i}"))
         elif s.kind == "previous":
-            local = local.withColumn(f"__ks_v{i}", F.lag(s.col).over(w))
+            local_cols.append(F.lag(s.col).over(w).alias(f"__ks_v{i}"))
         elif s.kind == "min":
-            local = (local.withColumn(f"__ks_v{i}", F.min(_not_nan(F.col(s.col))).over(run))
-                     .withColumn(f"__ks_w{i}", F.max(F.isnan(s.col).cast("int")).over(run)))
+            local_cols.append(F.min(_not_nan(F.col(s.col))).over(run).alias(f"__ks_v{i}"))
+            local_cols.append(F.max(F.isnan(s.col).cast("int")).over(run).alias(f"__ks_w{i}"))
         else:
             raise ValueError(f"unknown scan kind {s.kind}")
+    local = chunked.df.select("*", *local_cols)
 
     if not chunked.split:
-        out = local
-        for i, s in enumerate(scans):
-            out = out.withColumn(s.out, _finish(s, i, carried=None))
-        return out.select(*base_cols, *[s.out for s in scans])
+        finished = [_finish(s, i, carried=None).alias(s.out) for i, s in enumerate(scans)]
+        return local.select(*base_cols, *finished)
 
     order_key = F.struct(*order)
     aggs = [F.count(F.lit(1)).alias("__ks_cnt")]
@@ -185,10 +186,9 @@ def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, sca
     if chunked.hot_bound * chunked.n_chunks <= BROADCAST_ROWS:
         carry = F.broadcast(carry)
     joined = local.join(carry, [*keys, "__ks_chunk"], "left")
-    out = joined
-    for i, s in enumerate(scans):
-        out = out.withColumn(s.out, _finish(s, i, carried=F.coalesce("__ks_carried", F.lit(False))))
-    return out.select(*base_cols, *[s.out for s in scans])
+    carried = F.coalesce("__ks_carried", F.lit(False))
+    finished = [_finish(s, i, carried=carried).alias(s.out) for i, s in enumerate(scans)]
+    return joined.select(*base_cols, *finished)
 
 
 def _finish(s: Scan, i: int, carried: Column | None) -> Column:
