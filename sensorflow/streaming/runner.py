@@ -21,8 +21,12 @@ from sensorflow.sources.replay import replay_stream, stop_points
 class StreamJob:
     """One replayed streaming job with its own checkpoint and output folders."""
 
-    def __init__(self, spark: SparkSession, name: str, work_dir: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, work_dir: str | None = None,
+                 state_partitions: int | None = None):
         self.spark = spark
+        # Stateful operators keep this many state partitions for the life of the
+        # checkpoint; default to the cluster's parallelism rather than a fixed count.
+        self.state_partitions = state_partitions or max(1, spark.sparkContext.defaultParallelism)
         self.dir = work_dir or new_work_dir(spark, name)
         self.checkpoint = os.path.join(self.dir, "checkpoint")
         self.output = os.path.join(self.dir, "output")
@@ -45,13 +49,22 @@ class StreamJob:
             if last:
                 # A processing-time run also executes the trailing batch that only moves
                 # the watermark, which emits windows and timers closed by the end marker.
-                query = writer.trigger(processingTime="0 seconds").start()
+                query = self._start(writer.trigger(processingTime="0 seconds"))
                 query.processAllAvailable()
                 query.stop()
             else:
-                query = writer.trigger(availableNow=True).start()
+                query = self._start(writer.trigger(availableNow=True))
                 query.awaitTermination()
 
+    def _start(self, writer):
+        key = "spark.sql.shuffle.partitions"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, previous)
+
     def result(self, schema: str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema:
