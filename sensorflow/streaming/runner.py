@@ -46,7 +46,7 @@ class StreamJob:
                 writer = writer.foreachBatch(for_each_batch)
             else:
                 writer = writer.format("parquet").option("path", self.output)
-            if last:
+            if last and time_col is not None:
                 # A processing-time run also executes the trailing batch that only moves
                 # the watermark, which emits windows and timers closed by the end marker.
                 query = self._start(writer.trigger(processingTime="0 seconds"))
