@@ -187,3 +187,77 @@ TABLE_SELECT_FILTER_SQL = f"""
 SELECT seq, id, temperature FROM ({PARSE_FEED_LINES_SQL})
 WHERE temperature > 10 AND NOT (CAST(temperature AS VARCHAR) = 'nan')
 """
+PARSE_FEED_TEXT_TIME_SQL = r"""
+WITH f AS (
+  SELECT msg_id, value, string_split(value, ',') AS p FROM feed_lines
+), s AS (
+  SELECT msg_id, value, len(p) AS n,
+         regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f1,
+         regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f2,
+         regexp_replace(p[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f3
+  FROM f
+)
+SELECT msg_id AS seq, f1 AS id, f2 AS time, CAST(f3 AS DOUBLE) AS temperature
+FROM s
+WHERE value IS NOT NULL AND n >= 3
+  AND regexp_full_match(f3, '([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)')
+"""
+_HIGH = "(temperature > 25 AND CAST(temperature AS VARCHAR) <> 'nan')"
+SPLIT_AND_SELECT_SQL = f"""
+WITH r AS ({PARSE_FEED_TEXT_TIME_SQL})
+SELECT CASE WHEN {_HIGH} THEN 'high' ELSE 'lower' END AS output, seq, id, time, temperature FROM r
+UNION ALL
+SELECT 'all' AS output, seq, id, time, temperature FROM r
+"""
+UNION_TAGGED_SQL = f"""
+SELECT seq, id, time, temperature FROM ({SPLIT_AND_SELECT_SQL})
+"""
+CONNECT_AND_COMAP_SQL = f"""
+SELECT seq, id, temperature, CASE WHEN {_HIGH} THEN 'warming' END AS note
+FROM ({PARSE_FEED_TEXT_TIME_SQL})
+"""
+COLD_SIDE_OUTPUT_SQL = f"""
+WITH r AS ({PARSE_FEED_LINES_SQL}),
+c AS (SELECT *, temperature < 10 AND CAST(temperature AS VARCHAR) <> 'nan' AS cold FROM r)
+SELECT seq, CASE WHEN cold THEN 'side' ELSE 'main' END AS output, id,
+       CASE WHEN cold THEN NULL ELSE time END AS time,
+       CASE WHEN cold THEN NULL ELSE temperature END AS temperature
+FROM c
+"""
+TRANSFORM_ROLLING_SUM_SQL = f"""
+SELECT seq, id, first_value(time) OVER (PARTITION BY id ORDER BY seq) AS time,
+       sum(temperature) OVER (PARTITION BY id ORDER BY seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS temperature
+FROM ({PARSE_FEED_TEXT_TIME_SQL})
+"""
+TRANSFORM_ROLLING_REDUCE_SQL = f"""
+WITH r AS (
+  SELECT seq, id, temperature, row_number() OVER (PARTITION BY id ORDER BY seq) AS n,
+         first_value(time) OVER (PARTITION BY id ORDER BY seq) AS t1
+  FROM ({PARSE_FEED_LINES_SQL})
+)
+SELECT seq, id, CAST(t1 - (n - 1) AS VARCHAR) AS time,
+       CASE WHEN n = 1 THEN temperature ELSE temperature + 10 END AS temperature
+FROM r
+"""
+_FEED_JUMP_SQL = """
+WITH r AS (
+  SELECT seq, id, temperature, CAST(temperature AS VARCHAR) = 'nan' AS t_nan,
+         lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS last_temperature,
+         lag(CAST(temperature AS VARCHAR) = 'nan') OVER (PARTITION BY id ORDER BY seq) AS last_nan
+  FROM ({parsed})
+)
+SELECT {rule} seq, id, last_temperature, temperature FROM r
+WHERE last_temperature IS NOT NULL AND NOT last_nan AND NOT t_nan
+  AND {zero} abs(last_temperature - temperature) > {threshold}
+"""
+JUMP_ALERT_FANOUT_SQL = (
+    "SELECT * FROM ("
+    + _FEED_JUMP_SQL.format(parsed=PARSE_FEED_LINES_SQL, rule="'process' AS rule,",
+                            zero="last_temperature <> 0.0 AND", threshold="5.0")
+    + ") UNION ALL SELECT * FROM ("
+    + _FEED_JUMP_SQL.format(parsed=PARSE_FEED_LINES_SQL, rule="'flatmap' AS rule,",
+                            zero="last_temperature <> 0.0 AND", threshold="10.0")
+    + ")")
+CHECKPOINTED_JUMP_ALERTS_SQL = _FEED_JUMP_SQL.format(parsed=PARSE_FEED_LINES_SQL, rule="",
+                                                     zero="", threshold="10.0")

@@ -21,3 +21,27 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's running count at every occurrence, in line order."""
     return running_word_count(word_lines(spark, tables_dir))
+
+
+# Tokens split at single spaces with trailing empty tokens dropped: an empty line is one
+# empty token, a line of spaces none.
+_TOKENS_SQL = """
+SELECT line_id, file_name, t.pos - 1 AS pos, t.word
+FROM word_lines,
+     LATERAL (SELECT unnest(toks) AS word, generate_subscripts(toks, 1) AS pos
+              FROM (SELECT CASE WHEN value = '' THEN ['']
+                                WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                                ELSE string_split(rtrim(value, ' '), ' ') END AS toks)) t
+"""
+BATCH_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS cnt FROM ({_TOKENS_SQL}) GROUP BY word
+"""
+WORD_COUNT_BY_FILE_SQL = f"""
+SELECT file_name, word, count(*) AS cnt FROM ({_TOKENS_SQL}) GROUP BY file_name, word
+"""
+RUNNING_WORD_COUNT_SQL = f"""
+SELECT line_id, CAST(pos AS INTEGER) AS pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS cnt
+FROM ({_TOKENS_SQL})
+WHERE line_id IN (SELECT line_id FROM word_lines WHERE length(value) > 0)
+"""
