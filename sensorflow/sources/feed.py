@@ -46,6 +46,23 @@ def parse_columns(value: Column | str = "value", time_as_text: bool = False) ->
     return {"ok": ok, "id": f_id, "time": time, "temperature": temperature}
 
 
+def flag_feed(feed: DataFrame, time_as_text: bool = False, order_col: str = "msg_id",
+              value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every message with its parse: ``seq, _value, <keep>, _ok, id, time, temperature``."""
+    cols = parse_columns(value_col, time_as_text)
+    return feed.select(F.col(order_col).alias("seq"), F.col(value_col).alias("_value"),
+                       *keep, cols["ok"].alias("_ok"), cols["id"].alias("id"),
+                       cols["time"].alias("time"), cols["temperature"].alias("temperature"))
+
+
+def split_flagged(flagged: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(readings, quarantine)`` from the output of :func:`flag_feed`."""
+    parsed = flagged.where("_ok").select("seq", "id", "time", "temperature", *keep)
+    bad = flagged.where(~F.col("_ok")).select(F.col("seq").alias("msg_id"),
+                                               F.col("_value").alias("value"))
+    return parsed, bad
+
+
 def split_feed(feed: DataFrame, time_as_text: bool = False, order_col: str = "msg_id",
                value_col: str = "value", keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Parse a feed into ``(readings, quarantine)``.
@@ -54,14 +71,7 @@ def split_feed(feed: DataFrame, time_as_text: bool = False, order_col: str = "ms
     ``temperature`` plus any ``keep`` columns; ``quarantine`` has ``msg_id`` and the
     unchanged ``value`` of every rejected message. Each message lands in exactly one.
     """
-    cols = parse_columns(value_col, time_as_text)
-    flagged = feed.select(F.col(order_col).alias("seq"), F.col(value_col).alias("_value"),
-                          *keep, cols["ok"].alias("_ok"), cols["id"].alias("id"),
-                          cols["time"].alias("time"), cols["temperature"].alias("temperature"))
-    parsed = flagged.where("_ok").select("seq", "id", "time", "temperature", *keep)
-    bad = flagged.where(~F.col("_ok")).select(F.col("seq").alias("msg_id"),
-                                               F.col("_value").alias("value"))
-    return parsed, bad
+    return split_flagged(flag_feed(feed, time_as_text, order_col, value_col, keep), keep)
 
 
 def parse_feed(feed: DataFrame, time_as_text: bool = False, **kwargs) -> DataFrame:

@@ -102,3 +102,31 @@ def test_text_outputs_and_fanout(spark):
     assert by.get("flatmap", 0) == fan.where("rule = 'flatmap'").count()
     quarantine = spark.read.parquet(os.path.join(out, "fan", "quarantine"))
     assert quarantine.count() + parsed.count() == spark.read.parquet(f"{tables}/feed_lines.parquet").count()
+
+
+def test_multi_output_jobs_write_what_the_queries_return(spark):
+    tables = data_dir(SF)
+    out = tempfile.mkdtemp(prefix="runs-")
+
+    def bag(df, cols):
+        return sorted(repr(tuple(r)) for r in df.select(*cols).collect())
+
+    deliveries.run_parse_feed(spark, tables, os.path.join(out, "parse"))
+    parsed = feed_jobs.parse_feed_lines(spark, tables)
+    landed = spark.read.parquet(os.path.join(out, "parse", "readings"))
+    assert bag(landed, parsed.columns) == bag(parsed, parsed.columns)
+    bad = feed_jobs.feed_quarantine(spark, tables)
+    assert bag(spark.read.parquet(os.path.join(out, "parse", "quarantine")), bad.columns) == \
+        bag(bad, bad.columns)
+    deliveries.run_split_and_select(spark, tables, os.path.join(out, "split"))
+    routed = spark.read.parquet(os.path.join(out, "split", "outputs"))
+    want = feed_jobs.split_and_select(spark, tables)
+    assert bag(routed, want.columns) == bag(want, want.columns)
+    deliveries.run_tumbling_min_job(spark, tables, os.path.join(out, "tmin"))
+    mins = spark.read.parquet(os.path.join(out, "tmin", "minimums"))
+    want = feed_jobs.tumbling_min_job(spark, tables)
+    assert bag(mins, want.columns) == bag(want, want.columns)
+    deliveries.run_transform_rolling_sum(spark, tables, os.path.join(out, "sums"))
+    lines = spark.read.text(os.path.join(out, "sums", "sums"))
+    assert lines.count() == feed_jobs.transform_rolling_sum(spark, tables).count()
+    assert lines.where(~F.col("value").startswith("sensor> (")).count() == 0
