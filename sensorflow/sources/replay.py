@@ -5,7 +5,7 @@ covers ``(start, end]``. The visible end of the stream is the ``until`` option (
 largest value in the data), so a job can be run to a horizon, stopped, and resumed from
 its checkpoint with a later horizon: exactly what a topic with a retention log offers.
 Each batch is read in parallel, one partition per Parquet row group overlapping the
-range; only footers are read when planning.
+range (large row groups as several row slices); only footers are read when planning.
 
 With ``close=true`` the stream ends with one marker row whose order value is past the
 end, whose key columns are null and whose event-time column is far in the future. It
@@ -34,10 +34,16 @@ def _files(path: str) -> list[str]:
     return [path]
 
 
+#: Large row groups are read as several tasks, each keeping this many rows of it.
+SLICE_ROWS = 131_072
+
+
 class _RowGroup(InputPartition):
-    def __init__(self, file: str, group: int, start, end, marker: bool = False):
-        super().__init__((file, group))
+    def __init__(self, file: str, group: int, start, end, marker: bool = False,
+                 offset: int = 0, length: int | None = None):
+        super().__init__((file, group, offset))
         self.file, self.group, self.start, self.end, self.marker = file, group, start, end, marker
+        self.offset, self.length = offset, length
 
 
 class _ReplayReader(DataSourceStreamReader):
@@ -59,7 +65,7 @@ class _ReplayReader(DataSourceStreamReader):
             for g in range(meta.num_row_groups):
                 st = meta.row_group(g).column(idx).statistics
                 lo, hi = (st.min, st.max) if st is not None and st.has_min_max else (None, None)
-                out.append((f, g, lo, hi))
+                out.append((f, g, lo, hi, meta.row_group(g).num_rows))
         return out
 
     def initialOffset(self) -> dict:
@@ -69,7 +75,7 @@ class _ReplayReader(DataSourceStreamReader):
         if self.until is not None:
             end = int(self.until)
         else:
-            highs = [hi for _, _, _, hi in self._groups() if hi is not None]
+            highs = [g[3] for g in self._groups() if g[3] is not None]
             end = int(max(highs)) if highs else None
         return {"pos": end, "closed": self.close}
 
@@ -77,12 +83,13 @@ class _ReplayReader(DataSourceStreamReader):
         lo, hi = start.get("pos"), end.get("pos")
         parts = []
         if hi is not None and (lo is None or hi > lo):
-            for f, g, gmin, gmax in self._groups():
+            for f, g, gmin, gmax, rows in self._groups():
                 if gmax is not None and lo is not None and gmax <= lo:
                     continue
                 if gmin is not None and gmin > hi:
                     continue
-                parts.append(_RowGroup(f, g, lo, hi))
+                for offset in range(0, max(rows, 1), SLICE_ROWS):
+                    parts.append(_RowGroup(f, g, lo, hi, offset=offset, length=SLICE_ROWS))
         if end.get("closed") and not start.get("closed"):
             parts.append(_RowGroup(_files(self.path)[0], -1, hi, hi, marker=True))
         return parts
@@ -108,6 +115,8 @@ class _ReplayReader(DataSourceStreamReader):
             yield from pa.Table.from_pylist([row], schema=arrow_schema).to_batches()
             return
         table = pq.ParquetFile(partition.file).read_row_group(partition.group, columns=names)
+        if partition.length is not None:
+            table = table.slice(partition.offset, partition.length)
         col = table.column(self.order)
         mask = pc.less_equal(col, pa.scalar(partition.end, col.type))
         if partition.start is not None:
