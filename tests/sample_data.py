@@ -20,14 +20,3 @@ SAMPLE = (
 def sample_readings(spark: SparkSession):
     rows = [(i + 1, sid, BASE + t, float(temp)) for i, (sid, t, temp) in enumerate(SAMPLE)]
     return spark.createDataFrame(rows, "seq bigint, id string, time bigint, temperature double")
-
-
-def sample_feed(spark: SparkSession):
-    """The sample as raw topic messages, with a few bad ones mixed in."""
-    rows = []
-    msg = 0
-    for sid, t, temp in SAMPLE:
-        msg += 1
-        text = f"{sid}, {BASE + t}, {temp:g}" if temp != int(temp) else f"{sid}, {BASE + t}, {int(temp)}"
-        rows.append((msg, text))
-    return rows
