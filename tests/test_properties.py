@@ -88,3 +88,15 @@ def test_drop_policy_matches_model(spark, rows, delay, limit):
             want[(key, s)] = want.get((key, s), 0) + 1
         top = t if top is None else max(top, t)
     assert got == want
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.floats(allow_nan=True, allow_infinity=True), min_size=50, max_size=200))
+def test_double_text_matches_java_model(spark, values):
+    from sensorflow.functions.text import jvm_double_text
+    from tests.jvm_model import java_double_text
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = {r.i: r.t for r in df.select("i", jvm_double_text("x").alias("t")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == java_double_text(v), (v, got[i])
