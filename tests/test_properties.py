@@ -100,3 +100,29 @@ def test_double_text_matches_java_model(spark, values):
     got = {r.i: r.t for r in df.select("i", jvm_double_text("x").alias("t")).collect()}
     for i, v in enumerate(values):
         assert got[i] == java_double_text(v), (v, got[i])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.lists(st.sampled_from([" ", " ", "a", "b", "\t", "\u00e9", "e\u0301",
+                                                "\u0416", "\u5b57", ",", "."]),
+                               max_size=12).map("".join), min_size=1, max_size=40))
+def test_tokens_and_counts_match_java_split(spark, lines):
+    from sensorflow.operators.words import running_word_count, word_count
+    from tests.jvm_model import java_space_split
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id bigint, value string")
+    want = {}
+    for v in lines:
+        for w in java_space_split(v):
+            want[w] = want.get(w, 0) + 1
+    assert {r.word: r.cnt for r in word_count(df).collect()} == want
+    seen, running = {}, {}
+    for i, v in enumerate(lines):
+        if not v:
+            continue
+        for pos, w in enumerate(java_space_split(v)):
+            seen[w] = seen.get(w, 0) + 1
+            running[(i, pos)] = (w, seen[w])
+    got = {(r.line_id, r.pos): (r.word, r.cnt)
+           for r in running_word_count(df, max_group_rows=3).collect()}
+    assert got == running
