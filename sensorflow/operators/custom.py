@@ -163,7 +163,9 @@ def keyed_process_stream(stream: DataFrame, fn: KeyedProcessFunction, key: str =
 
     Timers are event-time timeouts on ``clock`` (watermark delay 0): a key's timers fire
     once the stream's clock passes them, even if the key sends nothing more. The state
-    dict and pending timers are kept as JSON in Spark's state store.
+    dict and pending timers are kept as JSON in Spark's state store. Rows reach ``fn``
+    through pandas, where a null in a float column arrives as NaN; filter nulls first
+    when the difference matters (the batch form reads Arrow and keeps them apart).
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
