@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.llm.common import cut
+
 WINDOW_TOKENS = 1024
 HISTORY_TOKENS = 256
 # Turns of one conversation that are summed in one group; totals of groups link them.
@@ -81,7 +83,7 @@ def format_windows(turns: DataFrame, window_tokens: int = WINDOW_TOKENS,
     # the next stretch has its own.
     placed = placed.withColumn("window", slot * 2 + F.when(F.floor(stop / window_tokens) > slot, 1).otherwise(0))
     body = F.concat(F.lit("<|"), escape(F.col("role")), F.lit("|>"), escape(F.col("text")), F.lit(END))
-    placed = placed.select("conv_id", "place", "role", "tokens", "before", "window", body.alias("body"))
+    placed = cut(placed.select("conv_id", "place", "role", "tokens", "before", "window", body.alias("body")))
     key = ["conv_id", "window"]
     new = placed.groupBy(*key).agg(
         F.min("before").alias("first"), F.sort_array(F.collect_list(F.struct("place", "role", "body"))).alias("turns"))

@@ -8,6 +8,9 @@ equi-joins, which adaptive execution splits where a node has very many links.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +59,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     return (nodes.join(links, nodes["node"] == links["child"], "left")
             .select("node", F.coalesce("parent", "node").alias("component")))
+
+
+def contracted(edges: DataFrame, held: int = 1_000_000) -> DataFrame:
+    """Edges (a, b) between whole numbers that join the same nodes as ``edges``, in fewer steps.
+
+    Each task ties the nodes it sees to the smallest one they reach within its own rows, so
+    long chains become short before rows are shuffled. Up to ``held`` nodes are held at once.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            while (parent := above.setdefault(node, node)) != node:
+                above[node] = node = above[parent]
+            return node
+
+        def stars() -> pa.RecordBatch:
+            return pa.record_batch({"a": pa.array(above, pa.int64()), "b": pa.array(map(top, list(above)), pa.int64())})
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                a, b = sorted((top(a), top(b)))
+                above[b] = a
+            if len(above) > held:
+                yield stars()
+                above.clear()
+        yield stars()
+
+    return edges.select("a", "b").dropna().mapInArrow(each, "a long, b long")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm.common import cut, load
-from sensorflow.llm.components import connected_components
+from sensorflow.llm.components import connected_components, contracted
 
 MAX_BITS = 3
 SHINGLE_WORDS = 3
@@ -29,6 +29,24 @@ HASH_SEED = 42
 TILE = 16_384
 
 
+def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each run of hashes, the bits that over half of them have. No run is empty.
+
+    Eight bits at a time are counted in the eight bytes of a 64-bit sum, over at most 255
+    hashes, so that no byte overflows.
+    """
+    sizes = np.diff(np.r_[starts, len(hashes)])
+    parts = -(-sizes // 255)
+    first = np.r_[0, np.cumsum(parts)[:-1]]
+    part_starts = np.repeat(starts - 255 * first, parts) + 255 * np.arange(parts.sum())
+    ones = np.empty((len(starts), 64), dtype=np.int64)
+    for bit in range(8):
+        spread = hashes >> np.uint64(bit) & np.uint64(0x0101010101010101)
+        counts = np.add.reduceat(spread, part_starts).astype("<u8").view(np.uint8).reshape(-1, 8)
+        ones[:, bit::8] = np.add.reduceat(counts, first, axis=0, dtype=np.int64)
+    return np.packbits(ones * 2 > sizes[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
+
+
 def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
     """SimHash of a text's word shingles: a bit is set if over half the hashes have it.
 
@@ -41,13 +59,8 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
     size = min(words, len(parts))
     digest = xxhash.xxh64_intdigest
     hashes = np.array([digest(b" ".join(s), HASH_SEED)
-                       for s in zip(*(parts[i:] for i in range(size)))], dtype="<u8")
-    ones = np.zeros(64, dtype=np.int64)
-    for at in range(0, len(hashes), 65_536):
-        bits = np.unpackbits(hashes[at:at + 65_536].view(np.uint8).reshape(-1, 8), axis=1,
-                             bitorder="little")
-        ones += bits.sum(axis=0, dtype=np.int64)
-    return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
+                       for s in zip(*(parts[i:] for i in range(size)))], dtype=np.uint64)
+    return int(majority_bits(hashes, np.zeros(1, dtype=np.int64))[0])
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -130,43 +143,55 @@ def link_groups(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.nd
 def links_within_keys(keyed: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame:
     """Edges (a, b) between ``node``s whose ``fp`` are close and who share a ``key``.
 
-    Keys with over ``tile`` members are dealt out: members fall into cells, and each pair
-    of cells becomes a group of its own, so no task holds more than two cells of a key.
+    A key with over ``tile`` members is only noted at first. Its members are then dealt out:
+    they fall into cells, and each pair of cells becomes a group of its own, so no task
+    holds more than a few cells of a key.
     """
-    large = (keyed.groupBy("key").count().where(F.col("count") > tile)
-             .select("key", F.ceil(F.col("count") / tile).cast("int").alias("cells")))
-    cell = F.pmod(F.xxhash64("node"), F.col("cells")).cast("int")
-    dealt = (keyed.join(large, "key", "left")
-             .withColumn("cell", F.coalesce(cell, F.lit(0)))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("cells", F.lit(1)) - 1)))
+    found = cut(keyed.repartition("key").sortWithinPartitions("key")
+                .mapInArrow(_linker(["key"], max_bits, tile), "a long, b long"))
+    large = found.where("b is null").select(F.col("a").alias("key"))
+    links = found.where("b is not null")
+    if large.isEmpty():
+        return links
+    members = cut(keyed.join(large, "key", "left_semi"))
+    cells = members.groupBy("key").agg(F.ceil(F.count("*") / tile).cast("int").alias("cells"))
+    dealt = (members.join(cells, "key").withColumn("cell", F.pmod(F.xxhash64("node"), F.col("cells")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
              .select("key", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"),
                      "node", "fp"))
+    group = ["key", "low", "high"]
+    return links.union(dealt.repartition(*group).sortWithinPartitions(*group)
+                       .mapInArrow(_linker(group, max_bits, None), "a long, b long"))
+
+
+def _linker(group: list[str], max_bits: int, limit: int | None):
+    """Link the members of each group in sorted rows; of larger ones, return the key and null."""
+    n = len(group)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held, skipped = np.zeros((n + 2, 0), dtype=np.int64), None
         for batch in batches:
-            rows = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64)
-                             for c in ("key", "low", "high", "node", "fp")])
-            if not rows.shape[1]:
-                continue
-            held.append(rows)
-            if (rows[:3, 0] == rows[:3, -1]).all() and (held[0][:3, 0] == rows[:3, -1]).all():
-                continue  # one group so far
-            rows = np.concatenate(held, axis=1)
-            last = np.flatnonzero((rows[:3] != rows[:3, -1:]).any(axis=0))[-1] + 1
-            held = [rows[:, last:]]
-            yield _edges(rows[:, :last], max_bits)
-        if held:
-            yield _edges(np.concatenate(held, axis=1), max_bits)
-
-    return (dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-            .mapInArrow(each, "a long, b long"))
-
-
-def _edges(rows: np.ndarray, max_bits: int) -> pa.RecordBatch:
-    groups = np.cumsum(np.r_[False, (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)])
-    a, b = link_groups(groups, rows[4], max_bits)
-    pairs = np.unique(np.stack([rows[3][a], rows[3][b]]), axis=1)
+            rows = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in (*group, "node", "fp")])
+            if skipped is not None:
+                rows = rows[:, rows[0] != skipped]
+            held = np.concatenate([held, rows], axis=1)
+            ends = np.flatnonzero((held[:n] != held[:n, -1:]).any(axis=0))
+            if len(ends):
+                yield _edges(held[:, :ends[-1] + 1], n, max_bits)
+                held = held[:, ends[-1] + 1:]
+            if limit and held.shape[1] > limit:
+                skipped = held[0, 0]
+                yield pa.record_batch({"a": pa.array([skipped], pa.int64()), "b": pa.array([None], pa.int64())})
+                held = held[:, :0]
+        yield _edges(held, n, max_bits)
+
+    return each
+
+
+def _edges(rows: np.ndarray, n: int, max_bits: int) -> pa.RecordBatch:
+    changes = (rows[:n, 1:] != rows[:n, :-1]).any(axis=0)
+    a, b = link_groups(np.cumsum(np.r_[False, changes])[:rows.shape[1]], rows[-1], max_bits)
+    pairs = np.unique(np.stack([rows[-2][a], rows[-2][b]]), axis=1)
     return pa.record_batch({"a": pairs[0], "b": pairs[1]})
 
 
@@ -190,7 +215,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
                 yield pa.record_batch({"key": keys[part], "node": nodes[rows[part]], "fp": fps[rows[part]]})
 
     keyed = distinct.mapInArrow(copies, "key long, node long, fp long")
-    components = connected_components(links_within_keys(keyed, MAX_BITS))
+    components = connected_components(contracted(links_within_keys(keyed, MAX_BITS)))
     of_print = (distinct.join(components, "node", "left")
                 .select("fp", F.coalesce("component", "node").alias("component_id")))
     return (found.join(of_print, "fp", "left")
