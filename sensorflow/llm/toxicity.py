@@ -222,12 +222,13 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 250, seed: int
     The number of steps is fixed, so training takes the same time for any number of texts.
     Without texts of both labels, the model is as it started.
     """
-    split = [words_of(t) for t in texts]
-    seen = Counter(w for words in split for w in set(words))
+    seen: Counter[str] = Counter()
+    for text in texts:
+        seen.update(set(words_of(text)))
     vocabulary = sorted(seen)
     model = Model.start({w: i for i, w in enumerate((w for w in vocabulary if seen[w] >= KNOWN_IN_TEXTS), 1)}, seed)
     row = {w: i for i, w in enumerate(vocabulary, 1)}
-    parts = [windows_of(np.array([row[w] for w in words], dtype=np.int32)) for words in split]
+    parts = [windows_of(np.array([row[w] for w in words_of(text)], dtype=np.int32)) for text in texts]
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     if len(set(np.array(toxic)[owner])) < 2:
         return model
@@ -250,7 +251,7 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 250, seed: int
 class Scorer:
     """Scores texts, remembering the gate inputs of words it has met."""
 
-    def __init__(self, model: Model, remembered: int = 200_000):
+    def __init__(self, model: Model, remembered: int = 60_000):
         self.model, self.remembered = model, remembered
         self._forget()
 
@@ -267,11 +268,11 @@ class Scorer:
             made = self.model.gates(self.model.inputs(new)[0])
             self.gates = [np.vstack([old, more]) for old, more in zip(self.gates, made)]
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
+    def scores(self, texts: pa.Array) -> np.ndarray:
         """The highest probability of any window, by text; 0 for texts without words."""
         out = np.zeros(len(texts))
-        for at in range(0, len(texts), 500):
-            split = [words_of(t) for t in texts[at:at + 500]]
+        for at in range(0, len(texts), 200):
+            split = [words_of(t) for t in texts.slice(at, 200).to_pylist()]
             self._learn(set().union(*split))
             find = self.rows.__getitem__
             parts = [windows_of(np.fromiter(map(find, words), np.int32, len(words))) for words in split]
@@ -316,7 +317,7 @@ def score_toxicity(docs: DataFrame, model: Model, keep: list[str] | None = None)
     def compute(batch: pa.RecordBatch) -> dict:
         if not scorers:
             scorers.append(Scorer(sent.value))
-        return {"toxicity": scorers[0].scores(batch["text"].to_pylist())}
+        return {"toxicity": scorers[0].scores(batch["text"])}
 
     return add_columns(docs, compute, "toxicity double", {"text": "string"}, docs.columns if keep is None else keep)
 
