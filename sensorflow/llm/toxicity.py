@@ -118,7 +118,10 @@ class Model:
     @classmethod
     def start(cls, known: dict[str, int], seed: int = 5) -> Model:
         draw = np.random.default_rng(seed).standard_normal
-        make = lambda scale, *shape: (draw(shape) * scale).astype(np.float32)  # noqa
+
+        def make(scale: float, *shape: int) -> np.ndarray:
+            return (draw(shape) * scale).astype(np.float32)
+
         return cls(known, {
             "words": make(0.1, len(known) + 1, _WORD_DIM), "grams": make(0.3, _GRAM_BUCKETS, _GRAM_DIM),
             "in_f": make(0.3, _WORD_DIM + _GRAM_DIM, 3 * _STATE), "in_b": make(0.3, _WORD_DIM + _GRAM_DIM, 3 * _STATE),

@@ -39,10 +39,11 @@ def _area_under_curve(scores, labels):
 
 
 def test_held_out_documents_are_told_apart(spark):
-    docs, labels = (spark.read.parquet(os.path.join(data_dir("sf0.01"), f"{t}.parquet")) for t in ("documents", "labels"))
+    # The smaller tables have too few toxic texts to learn the words of four languages from.
+    docs, labels = (spark.read.parquet(os.path.join(data_dir("sf0.1"), f"{t}.parquet")) for t in ("documents", "labels"))
     model = train_on_labels(docs, labels)
     scored = score_toxicity(docs, model, ["doc_id"]).where(held_out()).join(labels, "doc_id").where("toxic is not null").toPandas()
-    assert _area_under_curve(scored.toxicity.to_numpy(), scored.toxic.to_numpy()) > 0.9
+    assert _area_under_curve(scored.toxicity.to_numpy(), scored.toxic.to_numpy()) > 0.95
 
 
 def test_odd_rows(spark):
