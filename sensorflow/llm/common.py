@@ -12,9 +12,17 @@ from pyspark.sql.types import StructType
 from sensorflow.session import ship_package, work_root
 
 
+# Bytes of rows that go to a Python worker at once; a longer row goes alone.
+BATCH_BYTES = 8 << 20
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A landed Parquet table; also makes this package usable in Python workers."""
+    """A landed Parquet table; also makes the session ready for this package's Python workers.
+
+    They get this package's functions, and batches bounded in bytes, since texts may be long.
+    """
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -111,7 +111,7 @@ def pack_documents(docs: DataFrame, encoding: tiktoken.Encoding, length: int = S
                     start, filled, size = start + len(part), filled + len(part), size + len(part)
                     if filled == length:
                         sequence, filled = sequence + 1, 0
-                if size > 4_000_000:
+                if size > 1_000_000:
                     yield _pieces(out, names)
                     out, size = [], 0
             if out:
