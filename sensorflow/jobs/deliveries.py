@@ -91,10 +91,10 @@ def run_split_and_select(spark: SparkSession, tables_dir: str, out_dir: str) ->
 def run_jump_alert_fanout(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Readings, 5-degree and 10-degree alerts as three outputs of one read of the feed."""
     with _ParsedFeed(spark, tables_dir) as feed:
-        flagged = jump_flags(feed.parsed, {"_p": 5.0, "_f": 10.0})
+        flagged = jump_flags(feed.parsed, {"_p": 5.0, "_f": 10.0}, keep=("time",))
         outputs = F.array(F.lit("readings"), F.when(F.col("_p"), F.lit("process")),
                           F.when(F.col("_f"), F.lit("flatmap")))
-        routed = (flagged.select(F.explode(outputs).alias("output"), "seq", "id",
+        routed = (flagged.select(F.explode(outputs).alias("output"), "seq", "id", "time",
                                  "last_temperature", "temperature")
                   .where(F.col("output").isNotNull()))
         write_table(routed, os.path.join(out_dir, "outputs"), partition_by=("output",))

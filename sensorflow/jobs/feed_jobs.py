@@ -141,12 +141,9 @@ def table_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SQL_WINDOW_COUNT = f"""
-SELECT TRUE AS is_add, id,
-       unix_seconds(window.start) AS window_start,
-       unix_seconds(window.end) AS window_end,
-       count(id) AS cnt
-FROM (SELECT id, timestamp_seconds(times) AS rowtime FROM {READINGS_VIEW}_timed)
-GROUP BY id, window(rowtime, '10 seconds')
+SELECT TRUE AS is_add, id, window_start, window_start + 10 AS window_end, count(id) AS cnt
+FROM (SELECT id, times - pmod(times, 10) AS window_start FROM {READINGS_VIEW}_timed)
+GROUP BY id, window_start
 """
 
 

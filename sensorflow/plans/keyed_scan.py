@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from sensorflow.plans.chunks import BROADCAST_ROWS, plan_bounds, with_chunk
 
@@ -63,6 +64,10 @@ def running_min(col: str, out: str) -> Scan:
     return Scan("min", col, out)
 
 
+#: Values below are summed as fixed-point numbers with 15 decimal places.
+EXACT_BELOW = 1e9
+
+
 @dataclass
 class ChunkedInput:
     """Input with ``__ks_chunk`` and ``__ks_hot`` columns; ``split`` tells if keys may be hot."""
@@ -104,6 +109,16 @@ def plan_chunks(df: DataFrame, keys: list[str] | str, order_col: str,
     return chunk_hot_keys(df, keys, order_col, max_group_rows)
 
 
+def _exact(c: Column) -> Column:
+    """``c`` as a fixed-point number, whose sums don't depend on the order of rows; else null."""
+    return F.when(F.abs(c) < EXACT_BELOW, c.cast("decimal(25,15)"))
+
+
+def _inexact(c: Column) -> Column:
+    """Values that have no such form: very large ones, infinities and NaN."""
+    return F.when(~(F.abs(c) < EXACT_BELOW), c.cast("double"))
+
+
 def _not_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
@@ -136,7 +151,8 @@ def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, sca
         if s.kind == "count":
             local_cols.append(F.row_number().over(w).cast("bigint").alias(f"__ks_v{i}"))
         elif s.kind == "sum":
-            local_cols.append(F.sum(s.col).over(run).alias(f"__ks_v{i}"))
+            local_cols.append(F.sum(_exact(F.col(s.col))).over(run).alias(f"__ks_v{i}"))
+            local_cols.append(F.sum(_inexact(F.col(s.col))).over(run).alias(f"__ks_w{i}"))
         elif s.kind == "first":
             local_cols.append(F.first(s.col).over(run).alias(f"__ks_v{i}"))
         elif s.kind == "previous":
@@ -148,15 +164,21 @@ def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, sca
             raise ValueError(f"unknown scan kind {s.kind}")
     local = chunked.df.select("*", *local_cols)
 
+    def output(i: int, s: Scan, carried: Column | None) -> Column:
+        found = _finish(s, i, carried)
+        whole = s.kind == "sum" and isinstance(df.schema[s.col].dataType, IntegralType)
+        return (found.cast("bigint") if whole else found).alias(s.out)
+
     if not chunked.split:
-        finished = [_finish(s, i, carried=None).alias(s.out) for i, s in enumerate(scans)]
+        finished = [output(i, s, None) for i, s in enumerate(scans)]
         return local.select(*base_cols, *finished)
 
     order_key = F.struct(*order)
     aggs = [F.count(F.lit(1)).alias("__ks_cnt")]
     for i, s in enumerate(scans):
         if s.kind == "sum":
-            aggs.append(F.sum(s.col).alias(f"__ks_a{i}"))
+            aggs.append(F.sum(_exact(F.col(s.col))).alias(f"__ks_a{i}"))
+            aggs.append(F.sum(_inexact(F.col(s.col))).alias(f"__ks_b{i}"))
         elif s.kind == "first":
             aggs.append(F.min_by(s.col, order_key).alias(f"__ks_a{i}"))
         elif s.kind == "previous":
@@ -173,7 +195,8 @@ def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, sca
                   F.coalesce(F.sum("__ks_cnt").over(before), F.lit(0)).alias("__ks_ccnt")]
     for i, s in enumerate(scans):
         if s.kind == "sum":
-            carry_cols.append(F.sum(f"__ks_a{i}").over(before).alias(f"__ks_c{i}"))
+            carry_cols.append(F.sum(f"__ks_a{i}").over(before).cast("decimal(35,15)").alias(f"__ks_c{i}"))
+            carry_cols.append(F.sum(f"__ks_b{i}").over(before).alias(f"__ks_d{i}"))
         elif s.kind == "first":
             carry_cols.append(F.first(f"__ks_a{i}").over(whole).alias(f"__ks_c{i}"))
         elif s.kind == "previous":
@@ -187,22 +210,28 @@ def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, sca
         carry = F.broadcast(carry)
     joined = local.join(carry, [*keys, "__ks_chunk"], "left")
     carried = F.coalesce("__ks_carried", F.lit(False))
-    finished = [_finish(s, i, carried=carried).alias(s.out) for i, s in enumerate(scans)]
+    finished = [output(i, s, carried) for i, s in enumerate(scans)]
     return joined.select(*base_cols, *finished)
 
 
+def _added(a: Column, b: Column) -> Column:
+    """The sum of what isn't null."""
+    return F.coalesce(a + b, a, b)
+
+
 def _finish(s: Scan, i: int, carried: Column | None) -> Column:
     local = F.col(f"__ks_v{i}")
     if carried is None:
         if s.kind == "min":
             return F.when(F.col(f"__ks_w{i}") == 1, _nan()).otherwise(local)
+        if s.kind == "sum":
+            return _added(local.cast("double"), F.col(f"__ks_w{i}"))
         return local
     c = F.col(f"__ks_c{i}")
     if s.kind == "count":
         return local + F.coalesce(F.col("__ks_ccnt"), F.lit(0))
     if s.kind == "sum":
-        return (F.when(~carried | c.isNull(), local).when(local.isNull(), c)
-                .otherwise(c + local))
+        return _added(_added(local, c).cast("double"), _added(F.col(f"__ks_w{i}"), F.col(f"__ks_d{i}")))
     if s.kind == "first":
         return F.when(carried, c).otherwise(local)
     if s.kind == "previous":

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from sensorflow.functions.text import jvm_trim
 
 # A base-10 integer with optional sign, as accepted by a JVM long parse.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # A decimal number with optional sign, fraction and exponent, or one of the three
 # special spellings a JVM double parse accepts (case-sensitive).
-NUMBER_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+NUMBER_PATTERN = r"\A([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 
 
 def _fields(value: Column) -> tuple[Column, Column, Column, Column]:
@@ -42,7 +42,7 @@ def parse_columns(value: Column | str = "value", time_as_text: bool = False) ->
         time = F.when(f_time.rlike(INTEGER_PATTERN), f_time.try_cast("bigint"))
         time_ok = time.isNotNull()
     ok = value.isNotNull() & (n >= 3) & F.coalesce(temp_ok & time_ok, F.lit(False))
-    temperature = F.when(temp_ok, f_temp.cast("double"))
+    temperature = F.when(temp_ok, f_temp.try_cast("double"))
     return {"ok": ok, "id": f_id, "time": time, "temperature": temperature}
 
 

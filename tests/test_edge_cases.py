@@ -146,3 +146,28 @@ def test_window_assignment_matches_enumeration(spark, size, slide, offset):
             want.append((t, s))
             s += slide
     assert got == sorted(want)
+
+
+def test_running_totals_do_not_depend_on_partitioning(spark):
+    from sensorflow.operators.rolling import rolling_sum
+
+    rows = spark.range(6000).selectExpr(
+        "id AS seq", "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('s', id % 40) END AS id", "id AS time",
+        "CASE WHEN id = 5990 THEN double('NaN') WHEN id = 4000 THEN 1e300 ELSE (id * 7919 % 4001) / 7 END AS temperature")
+    found = [sorted((r.seq, repr(r.temperature)) for r in rolling_sum(rows, max_group_rows=n).collect())
+             for n in (None, 90, 700, 10 ** 6)]
+    assert found[0] == found[1] == found[2] == found[3]
+
+
+def test_line_separators_and_huge_times_in_messages(spark, tmp_path):
+    from sensorflow.jobs import feed_jobs
+
+    # Made up for the test: fields that end in unusual line separators, and a time in microseconds.
+    values = ["s1, 5, 20.5\u0085", "s1, 5\u2028, 20.5", "s1, 1735689642000000, 3.5", "s1, 7, 4.5", "s1, -3, 4.5"]
+    feed = spark.createDataFrame(list(enumerate(values)), "msg_id long, value string")
+    feed.write.parquet(str(tmp_path / "feed_lines.parquet"))
+    assert sorted(r.msg_id for r in feed_jobs.feed_quarantine(spark, str(tmp_path)).collect()) == [0, 1]
+    by_sql, by_table = (sorted(map(tuple, job(spark, str(tmp_path)).select(
+        "id", "window_start", "window_end", "cnt").collect()))
+        for job in (feed_jobs.sql_window_count, feed_jobs.table_window_count))
+    assert by_sql == by_table and len(by_sql) == 3
