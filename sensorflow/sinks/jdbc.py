@@ -1,8 +1,8 @@
 """Update-else-insert into a relational table over JDBC.
 
 The winners (one row per key) are written in parallel to a staging table with Spark's
-JDBC writer; a single ``MERGE`` statement then updates every matching row and inserts
-the rest inside the database. Running it again with the same winners leaves the table
+JDBC writer; a single statement then updates every matching row and inserts the rest
+inside the database: ``MERGE``, or MySQL's ``INSERT ... ON DUPLICATE KEY UPDATE``. Running it again with the same winners leaves the table
 unchanged. The JDBC driver must be on the classpath.
 """
 
@@ -13,8 +13,27 @@ import uuid
 from pyspark.sql import DataFrame
 
 
-def _quote(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+def _quote(name: str, mark: str = '"') -> str:
+    return mark + name.replace(mark, mark * 2) + mark
+
+
+def upsert_statement(url: str, table: str, staging: str, columns: list[str], key: str) -> str:
+    """SQL that merges ``staging`` into ``table`` on ``key``, for the database behind ``url``.
+
+    MySQL and MariaDB find matching rows by a unique index, so ``key`` must have one there.
+    """
+    others = [c for c in columns if c != key]
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        names = {c: _quote(c, "`") for c in columns}
+        updated = ", ".join(f"{names[c]} = s.{names[c]}" for c in others or [key])
+        return (f"INSERT INTO {table} ({', '.join(names.values())}) "
+                f"SELECT {', '.join('s.' + n for n in names.values())} FROM {staging} s "
+                f"ON DUPLICATE KEY UPDATE {updated}")
+    return (f"MERGE INTO {table} t USING {staging} s ON t.{_quote(key)} = s.{_quote(key)} "
+            f"WHEN MATCHED THEN UPDATE SET "
+            + ", ".join(f"{_quote(c)} = s.{_quote(c)}" for c in others)
+            + f" WHEN NOT MATCHED THEN INSERT ({', '.join(_quote(c) for c in columns)}) "
+            f"VALUES ({', '.join('s.' + _quote(c) for c in columns)})")
 
 
 def upsert_jdbc(winners: DataFrame, url: str, table: str, key: str = "id",
@@ -27,13 +46,6 @@ def upsert_jdbc(winners: DataFrame, url: str, table: str, key: str = "id",
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, staging, properties=props)
-    cols = winners.columns
-    others = [c for c in cols if c != key]
-    merge = (f"MERGE INTO {table} t USING {staging} s ON t.{_quote(key)} = s.{_quote(key)} "
-             f"WHEN MATCHED THEN UPDATE SET "
-             + ", ".join(f"{_quote(c)} = s.{_quote(c)}" for c in others)
-             + f" WHEN NOT MATCHED THEN INSERT ({', '.join(_quote(c) for c in cols)}) "
-             f"VALUES ({', '.join('s.' + _quote(c) for c in cols)})")
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():
@@ -41,7 +53,7 @@ def upsert_jdbc(winners: DataFrame, url: str, table: str, key: str = "id",
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(merge)
+        stmt.executeUpdate(upsert_statement(url, table, staging, winners.columns, key))
         stmt.executeUpdate(f"DROP TABLE {staging}")
         stmt.close()
     finally:

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sensorflow.jobs import deliveries, feed_jobs
+from sensorflow.sinks.jdbc import upsert_statement
 from tests.conftest import data_dir
 
 SF = "sf0.001"
@@ -83,6 +84,17 @@ def test_jdbc_upsert_matches_merge_and_replays(spark):
     assert bag(spark.read.jdbc(url, "sensor", properties={})) == bag(want)
 
 
+def test_upsert_statement_follows_the_database():
+    columns = ["id", "time", "temperature"]
+    assert upsert_statement("jdbc:mysql://db/test", "sensor", "stage", columns, "id") == (
+        "INSERT INTO sensor (`id`, `time`, `temperature`) SELECT s.`id`, s.`time`, s.`temperature` FROM stage s "
+        "ON DUPLICATE KEY UPDATE `time` = s.`time`, `temperature` = s.`temperature`")
+    assert upsert_statement("jdbc:derby:memory:x", "sensor", "stage", columns, "id") == (
+        'MERGE INTO sensor t USING stage s ON t."id" = s."id" '
+        'WHEN MATCHED THEN UPDATE SET "time" = s."time", "temperature" = s."temperature" '
+        'WHEN NOT MATCHED THEN INSERT ("id", "time", "temperature") VALUES (s."id", s."time", s."temperature")')
+
+
 def test_text_outputs_and_fanout(spark):
     tables = data_dir(SF)
     out = tempfile.mkdtemp(prefix="out-")
