@@ -2,8 +2,9 @@
 
 The winners (one row per key) are written in parallel to a staging table with Spark's
 JDBC writer; a single statement then updates every matching row and inserts the rest
-inside the database: ``MERGE``, or MySQL's ``INSERT ... ON DUPLICATE KEY UPDATE``. Running it again with the same winners leaves the table
-unchanged. The JDBC driver must be on the classpath.
+inside the database: ``MERGE``, or MySQL's ``INSERT ... ON DUPLICATE KEY UPDATE``.
+Running it again with the same winners leaves the table unchanged. The JDBC driver must
+be on the classpath.
 """
 
 from __future__ import annotations
