@@ -9,12 +9,11 @@ numpy, on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,40 +26,43 @@ THRESHOLD = 0.3
 # A word gets an embedding of its own if it occurs in so many of them.
 KNOWN_IN_TEXTS = 8
 
-_WORD = re.compile(r"[^\W\d_]+")
 _GRAM_SIZES, _GRAM_BUCKETS = (3, 5), 1 << 15
 _WORD_DIM, _GRAM_DIM, _STATE = 8, 8, 8
 # Row 0 of the gate inputs is padding: its update gate keeps the state as it is.
 _PADDING = np.repeat(np.float32([30, 0, 0]), _STATE)
 
 
-def words_of(text: str | None) -> list[str]:
-    """A text's words: runs of letters, in lower case."""
-    return _WORD.findall((text or "").lower())
+def words_of(texts: pa.Array) -> tuple[list[np.ndarray], pa.Array]:
+    """The texts' words (runs of letters, in lower case) and the distinct ones among them.
+
+    Each text's words are numbers: 1 is the first of the distinct words.
+    """
+    lists = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts.cast("string"), "")), r"[^\pL]+")
+    parts = lists.flatten()
+    filled = pc.not_equal(parts, "")
+    words = parts.filter(filled).dictionary_encode()
+    before = np.r_[0, np.cumsum(filled.to_numpy(zero_copy_only=False))]
+    ends = before[np.cumsum(pc.list_value_length(lists).to_numpy())]
+    return np.split(words.indices.to_numpy() + 1, ends)[:-1], words.dictionary
 
 
-def character_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of all words, one word after the other, and where each word's begin.
 
     The second array has one entry more than there are words.
     """
-    letters = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
-    sizes = np.array([len(w) + 2 for w in words], dtype=np.int64)
-    ends = np.cumsum(sizes)
-    left = np.repeat(ends, sizes) - np.arange(len(letters))  # letters up to the word's end
-    owner = np.repeat(np.arange(len(words)), sizes)
-    grams, owners = [], []
-    for size in _GRAM_SIZES:
-        at = np.flatnonzero(left >= size)
-        code = np.full(len(at), size, dtype=np.uint64)
-        for i in range(size):
-            code = (code ^ letters[at + i]) * np.uint64(0x9E3779B97F4A7C15)
-            code ^= code >> np.uint64(29)
-        grams.append((code % np.uint64(_GRAM_BUCKETS)).astype(np.int64))
-        owners.append(owner[at])
-    order = np.argsort(np.concatenate(owners), kind="stable")
-    counts = np.bincount(np.concatenate(owners), minlength=len(words))
-    return np.concatenate(grams)[order], np.r_[0, np.cumsum(counts)]
+    letters = np.frombuffer("".join(f"<{w}>" for w in words.to_pylist()).encode("utf-32-le"), dtype="<u4")
+    sizes, grams = pc.utf8_length(words).to_numpy() + 2, np.array(_GRAM_SIZES)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))  # letters up to the word's end
+    following = np.r_[letters, np.zeros(max(_GRAM_SIZES), np.uint32)]
+    code, codes = np.zeros(len(letters), np.uint32), []
+    for i in range(max(_GRAM_SIZES)):
+        code = (code ^ following[i:i + len(letters)]) * np.uint32(0x9E3779B1)
+        code ^= code >> np.uint32(15)
+        if i + 1 in _GRAM_SIZES:
+            codes.append(code % np.uint32(_GRAM_BUCKETS))
+    counts = np.maximum(sizes[:, None] - grams + 1, 0).sum(axis=1)
+    return np.stack(codes, axis=1)[left[:, None] >= grams].astype(np.int64), np.r_[0, np.cumsum(counts)]
 
 
 def windows_of(ids: np.ndarray) -> np.ndarray:
@@ -77,19 +79,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.tanh(x * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
 
 
-def _read(gates: np.ndarray, steps: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, list]:
-    """States after each step (time first), and what the way back needs."""
-    h, states, kept = np.zeros((steps.shape[1], _STATE), np.float32), np.empty((*steps.shape, _STATE), np.float32), []
+def _read(gates: np.ndarray, steps: np.ndarray, recurrent: np.ndarray, kept: list | None = None) -> np.ndarray:
+    """States after each step (time first); ``kept`` receives what the way back needs."""
+    h, states = np.zeros((steps.shape[1], _STATE), np.float32), np.empty((*steps.shape, _STATE), np.float32)
+    recurrent = recurrent.reshape(_STATE, 3, _STATE).swapaxes(0, 1).copy()
     for t, words in enumerate(steps):
-        inputs = gates[words]
-        pushed = h @ recurrent
-        zr = _sigmoid(inputs[:, :2 * _STATE] + pushed[:, :2 * _STATE])
-        z, r = zr[:, :_STATE], zr[:, _STATE:]
-        new = np.tanh(inputs[:, 2 * _STATE:] + r * pushed[:, 2 * _STATE:])
-        kept.append((h, z, r, new, pushed[:, 2 * _STATE:]))
-        h = new + z * (h - new)
-        states[t] = h
-    return states, kept
+        inputs, pushed = gates.take(words, axis=1), h @ recurrent
+        z, r = _sigmoid(inputs[:2] + pushed[:2])
+        new = np.tanh(inputs[2] + r * pushed[2])
+        if kept is not None:
+            kept.append((h, z, r, new, pushed[2]))
+        h = np.add(new, z * (h - new), out=states[t])
+    return states
 
 
 def _read_back(slopes: np.ndarray, kept: list, recurrent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,11 +113,11 @@ def _read_back(slopes: np.ndarray, kept: list, recurrent: np.ndarray) -> tuple[n
 @dataclass
 class Model:
     """The network's weights and the words it knows."""
-    known: dict[str, int]
+    known: pa.Array
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def start(cls, known: dict[str, int], seed: int = 5) -> Model:
+    def start(cls, known: pa.Array, seed: int = 5) -> Model:
         draw = np.random.default_rng(seed).standard_normal
 
         def make(scale: float, *shape: int) -> np.ndarray:
@@ -129,44 +130,49 @@ class Model:
             "rec_f": make(0.3, _STATE, 3 * _STATE), "rec_b": make(0.3, _STATE, 3 * _STATE),
             "attend": make(0.3, 2 * _STATE), "out": make(0.3, 2 * _STATE), "out_bias": make(0, 1)})
 
-    def inputs(self, words: list[str]) -> tuple[np.ndarray, tuple]:
-        """Word and character embeddings side by side, and what they were made from."""
-        ids = np.array([self.known.get(w, 0) for w in words], dtype=np.int64)
-        grams, starts = character_grams(words)
-        return self.embed(ids, grams, starts), (ids, grams, starts)
+    def parts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What ``embed`` needs: the words' places among the known ones, and their n-grams."""
+        ids = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy() + 1
+        return ids, *character_grams(words)
 
     def embed(self, ids: np.ndarray, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Word and character embeddings side by side."""
         sums = np.add.reduceat(self.weights["grams"][grams], starts[:-1], axis=0)
         return np.hstack([self.weights["words"][ids], sums / np.diff(starts).astype(np.float32)[:, None]])
 
-    def gates(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's share in the gates, for reading forwards and backwards."""
-        w = self.weights
-        return inputs @ w["in_f"] + w["bias_f"], inputs @ w["in_b"] + w["bias_b"]
+    def gates(self, inputs: np.ndarray) -> list[np.ndarray]:
+        """Each word's share in the gates, for reading forwards and backwards.
 
-    def pool(self, windows: np.ndarray, gates_f: np.ndarray, gates_b: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """A logit per window; ``windows`` holds rows of the gates, of which row 0 is padding."""
-        w, steps = self.weights, windows.T
-        forwards, kept_f = _read(gates_f, steps, w["rec_f"])
-        backwards, kept_b = _read(gates_b, steps[::-1], w["rec_b"])
+        The three gates come first, then the words, of which row 0 is padding.
+        """
+        w = self.weights
+        return [np.vstack([_PADDING, inputs @ w[f"in_{way}"] + w[f"bias_{way}"]])
+                .reshape(-1, 3, _STATE).swapaxes(0, 1).copy() for way in "fb"]
+
+    def pool(self, windows: np.ndarray, gates: list[np.ndarray],
+             kept: tuple[list, list] | tuple[None, None] = (None, None)) -> tuple[np.ndarray, tuple]:
+        """A logit per window of rows of the gates, and states, their shares and their worths."""
+        w, steps = self.weights, np.ascontiguousarray(windows.T)
+        forwards = _read(gates[0], steps, w["rec_f"], kept[0])
+        backwards = _read(gates[1], steps[::-1], w["rec_b"], kept[1])
         states = np.concatenate([forwards, backwards[::-1]], axis=2)
-        score = np.where(steps > 0, states @ w["attend"], np.float32(-1e9))
+        score, worth = (states.reshape(-1, 2 * _STATE) @ np.stack([w["attend"], w["out"]], axis=1)).T.reshape(2, *steps.shape)
+        score = np.where(steps > 0, score, np.float32(-1e9))
         share = np.exp(score - score.max(axis=0))
         share /= share.sum(axis=0)
-        pooled = (share[:, :, None] * states).sum(axis=0)
-        return pooled @ w["out"] + w["out_bias"], (states, share, pooled, kept_f, kept_b)
+        return (share * worth).sum(axis=0) + w["out_bias"], (states, share, worth)
 
 
 class _Trainer:
     """Gradient steps (Adam) on windows of the training texts."""
 
-    def __init__(self, model: Model, words: list[str]):
+    def __init__(self, model: Model, words: pa.Array):
         self.model = model
-        _, (self.ids, self.grams, self.starts) = model.inputs(words)
+        self.ids, self.grams, self.starts = model.parts(words)
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
         self.steps = 0
 
-    def prepared(self, windows: np.ndarray) -> tuple[np.ndarray, tuple, np.ndarray, np.ndarray, np.ndarray]:
+    def prepared(self, windows: np.ndarray) -> tuple[np.ndarray, tuple, np.ndarray, list[np.ndarray]]:
         """Local rows for the words of some windows (0 stays padding), with their gates."""
         used, local = np.unique(np.r_[0, windows.ravel()], return_inverse=True)
         rows = used[1:] - 1
@@ -175,24 +181,23 @@ class _Trainer:
         grams = self.grams[np.repeat(self.starts[rows] - starts[:-1], counts) + np.arange(starts[-1])]
         made = (self.ids[rows], grams, starts)
         inputs = self.model.embed(*made)
-        f, b = self.model.gates(inputs)
-        return local[1:].reshape(windows.shape), made, inputs, np.vstack([_PADDING, f]), np.vstack([_PADDING, b])
+        return local[1:].reshape(windows.shape), made, inputs, self.model.gates(inputs)
 
     def logits(self, windows: np.ndarray) -> np.ndarray:
-        local, _, _, f, b = self.prepared(windows)
-        return self.model.pool(local, f, b)[0]
+        local, _, _, gates = self.prepared(windows)
+        return self.model.pool(local, gates)[0]
 
     def step(self, windows: np.ndarray, labels: np.ndarray, rate: float) -> None:
         w = self.model.weights
-        local, (ids, grams, starts), inputs, gates_f, gates_b = self.prepared(windows)
-        logits, (states, share, pooled, kept_f, kept_b) = self.model.pool(local, gates_f, gates_b)
+        local, (ids, grams, starts), inputs, gates = self.prepared(windows)
+        kept_f, kept_b = [], []
+        logits, (states, share, worth) = self.model.pool(local, gates, (kept_f, kept_b))
         d_logit = ((_sigmoid(logits) - labels) / len(labels)).astype(np.float32)
-        d_pooled = d_logit[:, None] * w["out"]
-        d_share = (states * d_pooled).sum(axis=2)
+        d_worth, d_share = share * d_logit, worth * d_logit
         d_score = share * (d_share - (share * d_share).sum(axis=0))
-        d_states = share[:, :, None] * d_pooled + d_score[:, :, None] * w["attend"]
-        slopes = {"out": pooled.T @ d_logit, "out_bias": d_logit.sum(keepdims=True),
-                  "attend": np.einsum("tb,tbh->h", d_score, states)}
+        d_states = np.stack([d_worth, d_score], axis=2) @ np.stack([w["out"], w["attend"]])
+        flat = states.reshape(-1, 2 * _STATE)
+        slopes = {"out": d_worth.ravel() @ flat, "attend": d_score.ravel() @ flat, "out_bias": d_logit.sum(keepdims=True)}
         d_inputs = np.zeros_like(inputs)
         for way, steps, kept, part in (("f", local.T, kept_f, d_states[:, :, :_STATE]),
                                        ("b", local.T[::-1], kept_b, d_states[::-1, :, _STATE:])):
@@ -225,13 +230,10 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 250, seed: int
     The number of steps is fixed, so training takes the same time for any number of texts.
     Without texts of both labels, the model is as it started.
     """
-    seen: Counter[str] = Counter()
-    for text in texts:
-        seen.update(set(words_of(text)))
-    vocabulary = sorted(seen)
-    model = Model.start({w: i for i, w in enumerate((w for w in vocabulary if seen[w] >= KNOWN_IN_TEXTS), 1)}, seed)
-    row = {w: i for i, w in enumerate(vocabulary, 1)}
-    parts = [windows_of(np.array([row[w] for w in words_of(text)], dtype=np.int32)) for text in texts]
+    found, vocabulary = words_of(pa.array(texts, "string"))
+    seen = np.bincount(np.concatenate([[0], *map(np.unique, found)]), minlength=len(vocabulary) + 1)[1:]
+    model = Model.start(vocabulary.filter(pa.array(seen >= KNOWN_IN_TEXTS)), seed)
+    parts = [windows_of(ids) for ids in found]
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     if len(set(np.array(toxic)[owner])) < 2:
         return model
@@ -251,40 +253,18 @@ def train(texts: list[str | None], toxic: list[int], steps: int = 250, seed: int
     return model
 
 
-class Scorer:
-    """Scores texts, remembering the gate inputs of words it has met."""
-
-    def __init__(self, model: Model, remembered: int = 60_000):
-        self.model, self.remembered = model, remembered
-        self._forget()
-
-    def _forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.gates = [np.array([_PADDING]), np.array([_PADDING])]
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.rows) > self.remembered:
-            self._forget()
-        new = sorted(words - self.rows.keys())
-        self.rows.update(zip(new, range(len(self.rows) + 1, len(self.rows) + len(new) + 1)))
-        if new:
-            made = self.model.gates(self.model.inputs(new)[0])
-            self.gates = [np.vstack([old, more]) for old, more in zip(self.gates, made)]
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The highest probability of any window, by text; 0 for texts without words."""
-        out = np.zeros(len(texts))
-        for at in range(0, len(texts), 200):
-            split = [words_of(t) for t in texts.slice(at, 200).to_pylist()]
-            self._learn(set().union(*split))
-            find = self.rows.__getitem__
-            parts = [windows_of(np.fromiter(map(find, words), np.int32, len(words))) for words in split]
-            owner = np.repeat(np.arange(at, at + len(parts)), [len(p) for p in parts])
-            windows = np.concatenate(parts)
-            for k in range(0, len(windows), 2048):
-                logits, _ = self.model.pool(windows[k:k + 2048], *self.gates)
-                np.maximum.at(out, owner[k:k + 2048], _sigmoid(logits).astype(float))
+def score_texts(model: Model, texts: pa.Array) -> np.ndarray:
+    """The highest probability of any window, by text; 0 for texts without words."""
+    out, (found, words) = np.zeros(len(texts)), words_of(texts)
+    if not len(words):
         return out
+    gates = model.gates(model.embed(*model.parts(words)))
+    parts = [windows_of(ids) for ids in found]
+    owner, windows = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts)
+    for k in range(0, len(windows), 1024):
+        logits, _ = model.pool(windows[k:k + 1024], gates)
+        np.maximum.at(out, owner[k:k + 1024], _sigmoid(logits).astype(float))
+    return out
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -315,12 +295,9 @@ def score_toxicity(docs: DataFrame, model: Model, keep: list[str] | None = None)
     Repeated rows score alike; a column named ``toxicity`` is replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    scorers: list[Scorer] = []
 
     def compute(batch: pa.RecordBatch) -> dict:
-        if not scorers:
-            scorers.append(Scorer(sent.value))
-        return {"toxicity": scorers[0].scores(batch["text"])}
+        return {"toxicity": score_texts(sent.value, batch["text"])}
 
     return add_columns(docs, compute, "toxicity double", {"text": "string"}, docs.columns if keep is None else keep)
 

@@ -2,9 +2,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from sensorflow.llm.toxicity import (WINDOW, Model, Scorer, _Trainer, character_grams, drop_toxic, held_out, score_toxicity,
-                                     train, train_on_labels, windows_of)
+from sensorflow.llm.toxicity import (WINDOW, Model, _Trainer, character_grams, drop_toxic, held_out, score_texts,
+                                     score_toxicity, train, train_on_labels, windows_of, words_of)
 from tests.conftest import data_dir
 
 
@@ -15,14 +16,21 @@ def test_windows_cover_every_word():
         assert (windows > 0).any(axis=1).all()
 
 
+def test_words_are_runs_of_letters():
+    found, words = words_of(pa.array(["Über 12 cats, cats", None, "", "..!", " cats über"]))
+    assert [[words[i - 1].as_py() for i in ids] for ids in found] == [["über", "cats", "cats"], [], [], [], ["cats", "über"]]
+
+
 def test_every_word_has_character_grams():
-    grams, starts = character_grams(["a", "longer", "ß"])
-    assert (np.diff(starts) > 0).all() and starts[-1] == len(grams)
+    grams, starts = character_grams(pa.array(["a", "longer", "ß"]))
+    assert np.diff(starts).tolist() == [1, 6 + 4, 1] and starts[-1] == len(grams)
+    alone, _ = character_grams(pa.array(["longer"]))
+    assert (alone == grams[1:11]).all(), "neighbours don't matter"
 
 
 def test_gradients_lower_the_loss():
-    words = [f"word{n}" for n in range(40)]
-    trainer = _Trainer(Model.start({w: i for i, w in enumerate(words[:20], 1)}), words)
+    words = pa.array([f"word{n}" for n in range(40)])
+    trainer = _Trainer(Model.start(words[:20]), words)
     windows = np.random.default_rng(1).integers(1, 41, (16, WINDOW))
     labels = np.float32(np.arange(16) % 2)
     loss = lambda: np.logaddexp(0, np.where(labels > 0, -1, 1) * trainer.logits(windows)).mean()
@@ -64,4 +72,5 @@ def test_odd_rows(spark):
 
 
 def test_no_labels_give_the_starting_model():
-    assert Scorer(train([], [])).model.known == {}
+    model = train([], [])
+    assert len(model.known) == 0 and 0 < score_texts(model, pa.array(["some words"]))[0] < 1
