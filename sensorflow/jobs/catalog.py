@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.jobs import (custom_jobs, feed_jobs, quality_jobs, reading_delivery, reading_state,
-                             reading_windows, stream_jobs, word_jobs)
+                             reading_windows, site_jobs, stream_jobs, word_jobs)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "tumbling_min": reading_windows.tumbling_min,
@@ -72,6 +72,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "stream_hash_latest": stream_jobs.hash_latest_stream,
         "ingest_sensor_topic": stream_jobs.ingest_sensor_topic,
         "checkpointed_jump_alerts": stream_jobs.checkpointed_jump_alerts,
+        "silent_sensor_alerts": custom_jobs.silent_sensor_alerts,
+        "user_reduce_per_window": custom_jobs.user_reduce_per_window,
+        "land_readings_once": stream_jobs.land_readings_once,
+        "site_window_temperatures": site_jobs.site_window_temperatures,
+        "sensor_feed_report": site_jobs.sensor_feed_report,
         "custom_keyed_process": custom_jobs.custom_keyed_process,
         "keyed_fold_user": custom_jobs.keyed_fold_user,
         "custom_sink_writer": custom_jobs.custom_sink_writer,

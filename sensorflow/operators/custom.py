@@ -231,10 +231,38 @@ class RisingProcess(KeyedProcessFunction):
         return [(key, at_us)]
 
 
+class SilenceAlarm(KeyedProcessFunction):
+    """Reports a key's last row once nothing has followed it for ``delay_us``."""
+
+    output_schema = "id string, last_seq long, last_seen_us long, fired_us long"
+
+    def __init__(self, delay_us: int = 5_000_000):
+        self.delay_us = delay_us
+
+    def process(self, key, row, state, ctx):
+        if state:
+            ctx.delete_timer(state["seen"] + self.delay_us)
+        state.update(seq=int(row["seq"]), seen=ctx.current_time())
+        ctx.register_timer(ctx.current_time() + self.delay_us)
+        return ()
+
+    def on_timer(self, key, at_us, state, ctx):
+        return [(key, state["seq"], state["seen"], at_us)]
+
+
+def join_extremes(earlier: dict, later: dict) -> dict:
+    """Two partial results with first, lowest, highest and last temperature as one; NaN wins."""
+    low, high = ((earlier[c], later[c]) for c in ("min_temperature", "max_temperature"))
+    has_nan = any(v != v for v in (*low, *high))
+    return {**earlier, "last_temperature": later["last_temperature"], "cnt": earlier["cnt"] + later["cnt"],
+            "min_temperature": float("nan") if has_nan else min(low),
+            "max_temperature": float("nan") if has_nan else max(high)}
+
+
 def step_fold(acc: dict, new: dict) -> dict:
     """The arrival-order fold: new id, previous time minus one, new temperature plus ten."""
     return {**new, "time": acc["time"] - 1, "temperature": new["temperature"] + 10}
 
 
 __all__ = ["KeyedProcessFunction", "TimerContext", "keyed_process", "keyed_fold", "RisingProcess",
-           "step_fold", "json"]
+           "SilenceAlarm", "join_extremes", "step_fold", "json"]

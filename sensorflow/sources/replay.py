@@ -104,7 +104,7 @@ class _ReplayReader(DataSourceStreamReader):
             import datetime
 
             arrow_schema = pq.read_schema(partition.file)
-            arrow_schema = pa.schema([arrow_schema.field(n) for n in names])
+            arrow_schema = self._with_instants(pa.schema([arrow_schema.field(n) for n in names]))
             row = {n: None for n in names}
             row[self.order] = (partition.end or 0) + 1
             if self.time_col:
@@ -117,6 +117,7 @@ class _ReplayReader(DataSourceStreamReader):
         table = pq.ParquetFile(partition.file).read_row_group(partition.group, columns=names)
         if partition.length is not None:
             table = table.slice(partition.offset, partition.length)
+        table = table.cast(self._with_instants(table.schema), safe=False)
         col = table.column(self.order)
         mask = pc.less_equal(col, pa.scalar(partition.end, col.type))
         if partition.start is not None:
@@ -124,6 +125,14 @@ class _ReplayReader(DataSourceStreamReader):
         for batch in table.filter(mask).to_batches(max_chunksize=65536):
             yield batch
 
+    def _with_instants(self, arrow_schema):
+        """The schema with every timestamp as Spark expects it, however the file stores it."""
+        import pyarrow as pa
+
+        instant = pa.timestamp("us", tz="UTC")
+        return pa.schema([f.with_type(instant) if self.schema[f.name].dataType.typeName() == "timestamp" else f
+                          for f in arrow_schema])
+
     def commit(self, end: dict) -> None:
         return None
 

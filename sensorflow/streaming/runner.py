@@ -13,6 +13,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sensorflow.session import new_work_dir
 from sensorflow.sources.replay import replay_stream, stop_points
@@ -65,7 +66,7 @@ class StreamJob:
         finally:
             self.spark.conf.set(key, previous)
 
-    def result(self, schema: str | None = None) -> DataFrame:
+    def result(self, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema:
             reader = reader.schema(schema)
