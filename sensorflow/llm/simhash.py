@@ -102,6 +102,11 @@ def anchors_of(fps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys)
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bits differ between fingerprints held as signed longs."""
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of a signed number, it counts the absolute value's bits
+
+
 def _spanning_links(fps: np.ndarray, max_bits: int) -> tuple[list[int], list[int]]:
     """Links that connect what chains of close fingerprints connect, one per member at most.
 
@@ -114,7 +119,7 @@ def _spanning_links(fps: np.ndarray, max_bits: int) -> tuple[list[int], list[int
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             at = reached.pop()
-            close = np.bitwise_count(fps[rest] ^ fps[at]) <= max_bits
+            close = differing_bits(fps[rest], fps[at]) <= max_bits
             found, rest = rest[close], rest[~close]
             reached.extend(found)
             left.extend([at] * len(found))
@@ -130,7 +135,7 @@ def link_groups(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.nd
     small = np.repeat(sizes <= 32, sizes)
     for shift in range(1, min(32, max(sizes, default=0))):
         a = np.flatnonzero(small[shift:] & (keys[shift:] == keys[:-shift]))
-        a = a[np.bitwise_count(fps[a] ^ fps[a + shift]) <= max_bits]
+        a = a[differing_bits(fps[a], fps[a + shift]) <= max_bits]
         left.append(a)
         right.append(a + shift)
     for start, size in zip(starts[sizes > 32], sizes[sizes > 32]):

@@ -5,7 +5,8 @@ import numpy as np
 import xxhash
 
 from sensorflow.llm.components import connected_components
-from sensorflow.llm.simhash import anchors_of, fingerprint, keep_one_of_each, links_within_keys, near_duplicates
+from sensorflow.llm.simhash import (anchors_of, fingerprint, keep_one_of_each, link_groups, links_within_keys,
+                                    near_duplicates)
 from tests.llm.models import components
 
 
@@ -43,6 +44,15 @@ def test_close_fingerprints_meet_at_an_anchor():
     assert {at for at, _ in met[0] & met[1]} == set(range(len(left)))
 
 
+def test_the_highest_bit_counts_as_one():
+    for lower in (1, 1 << 40, 1 << 62 | 1):
+        pair = np.array([5, 5 ^ lower ^ -2 ** 63], dtype=np.int64)
+        for copies in (1, 20):  # small and large groups are compared in different ways
+            fps = np.repeat(pair, copies)
+            a, b = link_groups(np.zeros(len(fps), dtype=np.int64), fps, 3)
+            assert (fps[a] != fps[b]).any()
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     rows = list(enumerate(_texts(), 10))
     prints = {i: _slow_fingerprint(t) for i, t in rows}
