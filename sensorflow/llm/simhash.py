@@ -11,7 +11,7 @@ billions of documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ SHINGLE_WORDS = 3
 HASH_SEED = 42
 # Fingerprints of one anchor that are compared within one group; more are dealt out as tiles.
 TILE = 16_384
+# Which fingerprints are close: by how many bits they may differ, or a function of two arrays.
+Closeness = int | Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -107,7 +109,11 @@ def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64))  # of a signed number, it counts the absolute value's bits
 
 
-def _spanning_links(fps: np.ndarray, max_bits: int) -> tuple[list[int], list[int]]:
+def _close(a: np.ndarray, b: np.ndarray, max_bits: Closeness) -> np.ndarray:
+    return max_bits(a, b) if callable(max_bits) else differing_bits(a, b) <= max_bits
+
+
+def _spanning_links(fps: np.ndarray, max_bits: Closeness) -> tuple[list[int], list[int]]:
     """Links that connect what chains of close fingerprints connect, one per member at most.
 
     A fingerprint is only compared with those that no link has reached yet, so a dense
@@ -115,11 +121,13 @@ def _spanning_links(fps: np.ndarray, max_bits: int) -> tuple[list[int], list[int
     """
     left, right = [], []
     rest = np.arange(len(fps))
+    if len(fps) <= 1024:  # then it's faster to set aside first what has no link at all
+        rest = np.flatnonzero(_close(fps[:, None], fps[None, :], max_bits).sum(axis=1) > 1)
     while len(rest):
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             at = reached.pop()
-            close = differing_bits(fps[rest], fps[at]) <= max_bits
+            close = _close(fps[rest], fps[at], max_bits)
             found, rest = rest[close], rest[~close]
             reached.extend(found)
             left.extend([at] * len(found))
@@ -127,7 +135,7 @@ def _spanning_links(fps: np.ndarray, max_bits: int) -> tuple[list[int], list[int
     return left, right
 
 
-def link_groups(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def link_groups(keys: np.ndarray, fps: np.ndarray, max_bits: Closeness) -> tuple[np.ndarray, np.ndarray]:
     """Positions of linked fingerprints within runs of equal ``keys`` (sorted together)."""
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
     sizes = np.diff(np.r_[starts, len(keys)])
@@ -135,7 +143,7 @@ def link_groups(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.nd
     small = np.repeat(sizes <= 32, sizes)
     for shift in range(1, min(32, max(sizes, default=0))):
         a = np.flatnonzero(small[shift:] & (keys[shift:] == keys[:-shift]))
-        a = a[differing_bits(fps[a], fps[a + shift]) <= max_bits]
+        a = a[_close(fps[a], fps[a + shift], max_bits)]
         left.append(a)
         right.append(a + shift)
     for start, size in zip(starts[sizes > 32], sizes[sizes > 32]):
@@ -145,7 +153,7 @@ def link_groups(keys: np.ndarray, fps: np.ndarray, max_bits: int) -> tuple[np.nd
     return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
 
 
-def links_within_keys(keyed: DataFrame, max_bits: int, tile: int = TILE) -> DataFrame:
+def links_within_keys(keyed: DataFrame, max_bits: Closeness, tile: int = TILE) -> DataFrame:
     """Edges (a, b) between ``node``s whose ``fp`` are close and who share a ``key``.
 
     A key with over ``tile`` members is only noted at first. Its members are then dealt out:
@@ -169,7 +177,7 @@ def links_within_keys(keyed: DataFrame, max_bits: int, tile: int = TILE) -> Data
                        .mapInArrow(_linker(group, max_bits, None), "a long, b long"))
 
 
-def _linker(group: list[str], max_bits: int, limit: int | None):
+def _linker(group: list[str], max_bits: Closeness, limit: int | None):
     """Link the members of each group in sorted rows; of larger ones, return the key and null."""
     n = len(group)
 
@@ -193,7 +201,7 @@ def _linker(group: list[str], max_bits: int, limit: int | None):
     return each
 
 
-def _edges(rows: np.ndarray, n: int, max_bits: int) -> pa.RecordBatch:
+def _edges(rows: np.ndarray, n: int, max_bits: Closeness) -> pa.RecordBatch:
     changes = (rows[:n, 1:] != rows[:n, :-1]).any(axis=0)
     a, b = link_groups(np.cumsum(np.r_[False, changes])[:rows.shape[1]], rows[-1], max_bits)
     pairs = np.unique(np.stack([rows[-2][a], rows[-2][b]]), axis=1)
