@@ -13,12 +13,16 @@ block is, in little-endian order: the number of documents (64 bits); per documen
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,30 +41,84 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("ids", "<u8"), ("data
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 
 
+# Words that normalising only lower-cases: printable letters and signs below U+0250, but for İ.
+_PLAIN = regex.compile("[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u024f]+")
+# Byte-level vocabularies write each byte as a letter: itself if printable, else the next from U+0100 on.
+_BYTE_LETTERS = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
+
+class _Pieces(dict):
+    """Ids by piece of a word, from the tokenizer's model."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        self[piece] = found = tuple([token.id for token in self.model.tokenize(letters)])
+        return found
+
+
 class WordTokenizer:
     """Ids of whole texts, for tokenizers that drop white space and so encode each word by itself.
 
-    Every different word is encoded once while it is remembered.
+    Every different word is encoded once while it is remembered. Plain words go straight to the
+    tokenizer's model, split by its own pattern, which saves most of the time; others, and those
+    that may hold special tokens, take all its steps. The rest is done for many words at once.
     """
 
-    def __init__(self, definition: str, remembered: int = 200_000):
+    def __init__(self, definition: str, remembered: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit numbers."""
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        known = self.known
-        new = list({w for w in words if w not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.pieces = _Pieces(self.tokenizer.model)
+        parts = json.loads(definition)
+        normal = (parts.get("normalizer") or {}).get("normalizers", [])
+        splits = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        plain = [s["type"] for s in normal + splits] == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+        self.split = regex.compile(splits[0]["pattern"]["Regex"]).findall if plain else None
+
+    def _ids_of(self, words: list[str]) -> list[tuple[int, ...]]:
+        known, pieces, split = self.known, self.pieces, self.split
+        for cache in (known, pieces):
+            if len(cache) > self.remembered:
+                cache.clear()
+        others = []
+        for word in words:
+            if word in known:
+                continue
+            if split and "<|" not in word and _PLAIN.fullmatch(word):
+                found = split(word.lower())
+                known[word] = pieces[found[0]] if len(found) == 1 else sum([pieces[p] for p in found], ())
+            else:
+                others.append(word)
+        for at in range(0, len(others), 10_000):
+            part = others[at:at + 10_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update(zip(part, (np.array(x.ids, dtype="<u4").tobytes() for x in found)))
-        return b"".join([known[w] for w in words])
+            known.update(zip(part, (tuple(x.ids) for x in found)))
+        return [known[w] for w in words]
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """By text, its ids and ``end_id`` as little-endian 32-bit numbers; null is an empty text."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        ids = self._ids_of(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        pool = np.fromiter(chain.from_iterable(ids), "<u4", sizes.sum())
+        starts, word = np.cumsum(sizes) - sizes, coded.indices.to_numpy(zero_copy_only=False)
+        parts, counts = [], np.zeros(len(word) + 1, dtype=np.int64)
+        for at in range(0, len(word), 1 << 20):
+            part = word[at:at + (1 << 20)]
+            size = sizes[part]
+            ends = np.cumsum(size)
+            counts[at + 1:at + 1 + len(part)] = counts[at] + ends
+            parts.append(pool[np.repeat(starts[part] - ends + size, size) + np.arange(size.sum())])
+        ends = counts[np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))] if len(texts) else np.zeros(0, np.int64)
+        found = np.insert(np.concatenate([*parts, np.zeros(0, "<u4")]), ends, end_id)
+        offsets = 4 * np.r_[0, ends + np.arange(1, len(texts) + 1)].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -87,15 +145,11 @@ def decode_ranks(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarra
 def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """(doc_id, ids) per row: the text's ids and ``end_id``, as little-endian 32-bit numbers."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids = [tokenizer.encode(text or "") + end for text in part["text"].to_pylist()]
-                yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary())})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": tokenizer.encode(batch["text"], end_id)})
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(each, "doc_id long, ids binary"))

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,6 +39,16 @@ def test_files_give_back_every_id_in_order(spark, definition, tmp_path):
     assert ids[0] is None and ids[1:] == sorted(ids[1:])
 
 
+def test_every_letter_is_encoded_as_by_the_tokenizer(definition):
+    letters = [chr(c) for c in range(0x3100) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(letters[at:at + 40]) for at in range(0, len(letters), 40)] + letters[:0x600]
+    texts += [f"x{c}y'S{c}'ll {c}{c}" for c in letters[:0x600]] + ["<|x|> a<|endoftext|>", "Σ ΑΣ. ǅ ß ẞ"]
+    tokenizer = Tokenizer.from_str(definition)
+    found = WordTokenizer(definition).encode(pa.array(texts), 2).to_pylist()
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], ascii(text)
+
+
 def test_many_blocks(spark, definition, tmp_path):
     docs = spark.createDataFrame([(i, f"word{i} " * (400_000 if i == 7 else 20_000)) for i in range(60)], "doc_id long, text string")
     write_token_files(docs, str(tmp_path), definition)
@@ -45,7 +56,8 @@ def test_many_blocks(spark, definition, tmp_path):
     found = {r.doc_id: r for r in read_token_files(spark, str(tmp_path)).collect()}
     tokenizer = WordTokenizer(definition)
     for i in (0, 7, 59):
-        want = tokenizer.encode(f"word{i} ") * (400_000 if i == 7 else 20_000) + b"\2\0\0\0"
+        word, end = tokenizer.encode(pa.array([f"word{i}", None]), 2).to_pylist()
+        want = word[:-4] * (400_000 if i == 7 else 20_000) + end
         assert zlib.crc32(found[i].ids) == zlib.crc32(want)
     assert max(r.start + r.n_tokens for r in found.values()) == sum(r.n_tokens for r in found.values())
 
