@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -30,95 +30,110 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sensorflow.llm.common import load
-from sensorflow.session import new_work_dir
+from sensorflow.session import new_work_dir, shuffle_parallelism
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 2
 # Bytes of encoded ids in a block; a longer document is a block of its own.
 BLOCK_BYTES = 1 << 20
+# Ids of a file at least, while there are fewer files than shuffle partitions.
+FILE_IDS = 1 << 22
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("ids", "<u8"), ("data", "<u8")])
 # By control byte, the bytes that each of its four ids takes.
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 
 
 # Words that normalising only lower-cases: printable letters and signs below U+0250, but for İ.
-_PLAIN = regex.compile("[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u024f]+")
+_PLAIN = "^[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u024f]+$"
 # Byte-level vocabularies write each byte as a letter: itself if printable, else the next from U+0100 on.
 _BYTE_LETTERS = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
-class _Pieces(dict):
-    """Ids by piece of a word, from the tokenizer's model."""
+class _Remembered(dict):
+    """Ids by text, from ``encode``, which takes a list of texts not met before."""
 
-    def __init__(self, model):
+    def __init__(self, encode: Callable[[list[str]], Iterator[tuple[int, ...]]], most: int):
         super().__init__()
-        self.model = model
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        self[piece] = found = tuple([token.id for token in self.model.tokenize(letters)])
-        return found
+        self.encode, self.most = encode, most
+
+    def pool(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(all ids, how many each text has)."""
+        if len(self) > self.most:
+            self.clear()
+        new = [t for t in texts if t not in self]
+        for at in range(0, len(new), 10_000):
+            part = new[at:at + 10_000]
+            self.update(zip(part, self.encode(part)))
+        found = [self[t] for t in texts]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), "<u4", sizes.sum()), sizes
+
+
+def _picked(pool: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, ends) of the texts ``which``, in that order, from the pool of all texts' ids."""
+    starts, parts, ends = np.cumsum(sizes) - sizes, [np.zeros(0, "<u4")], np.zeros(len(which) + 1, dtype=np.int64)
+    for at in range(0, len(which), 1 << 20):
+        part = which[at:at + (1 << 20)]
+        size = sizes[part]
+        end = np.cumsum(size)
+        ends[at + 1:at + 1 + len(part)] = ends[at] + end
+        parts.append(pool[np.repeat(starts[part] - end + size, size) + np.arange(size.sum())])
+    return np.concatenate(parts), ends[1:]
 
 
 class WordTokenizer:
     """Ids of whole texts, for tokenizers that drop white space and so encode each word by itself.
 
-    Every different word is encoded once while it is remembered. Plain words go straight to the
-    tokenizer's model, split by its own pattern, which saves most of the time; others, and those
-    that may hold special tokens, take all its steps. The rest is done for many words at once.
+    Every different word of a batch is encoded once. Plain words go straight to the tokenizer's
+    model, split by its own pattern, which saves most of the time; others, and those that may
+    hold special tokens, take all its steps.
     """
 
-    def __init__(self, definition: str, remembered: int = 300_000):
+    def __init__(self, definition: str, remembered: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.remembered = remembered
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.pieces = _Pieces(self.tokenizer.model)
+        tokenizer = Tokenizer.from_str(definition)
+        self.words = _Remembered(lambda words: (
+            tuple(x.ids) for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)), remembered // 5)
+        model = tokenizer.model
+
+        def pieces(texts: list[str]) -> Iterator[tuple[int, ...]]:
+            for text in texts:
+                letters = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                yield () if text == " " else tuple([token.id for token in model.tokenize(letters)])
+
+        self.pieces = _Remembered(pieces, remembered)
         parts = json.loads(definition)
         normal = (parts.get("normalizer") or {}).get("normalizers", [])
         splits = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
         plain = [s["type"] for s in normal + splits] == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
-        self.split = regex.compile(splits[0]["pattern"]["Regex"]).findall if plain else None
-
-    def _ids_of(self, words: list[str]) -> list[tuple[int, ...]]:
-        known, pieces, split = self.known, self.pieces, self.split
-        for cache in (known, pieces):
-            if len(cache) > self.remembered:
-                cache.clear()
-        others = []
-        for word in words:
-            if word in known:
-                continue
-            if split and "<|" not in word and _PLAIN.fullmatch(word):
-                found = split(word.lower())
-                known[word] = pieces[found[0]] if len(found) == 1 else sum([pieces[p] for p in found], ())
-            else:
-                others.append(word)
-        for at in range(0, len(others), 10_000):
-            part = others[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update(zip(part, (tuple(x.ids) for x in found)))
-        return [known[w] for w in words]
+        self.split = regex.compile(splits[0]["pattern"]["Regex"] + "| ").findall if plain else None
+
+    def _pool(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(all ids, how many each word has) of different words."""
+        plain = pc.and_not(pc.match_substring_regex(words, _PLAIN), pc.match_substring(words, "<|"))
+        if self.split is None or not pc.any(plain).as_py():
+            return self.words.pool(words.to_pylist())
+        chosen = words.filter(plain)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(chosen)], chosen), " ")[0].as_py() + " "
+        coded = pa.array(self.split(joined.lower()), pa.string()).dictionary_encode()
+        which = coded.indices.to_numpy(zero_copy_only=False)
+        ids, ends = _picked(*self.pieces.pool(coded.dictionary.to_pylist()), which)
+        ends = ends[which == coded.dictionary.index(" ").as_py()]  # a space ends each word
+        others, sizes = self.words.pool(words.filter(pc.invert(plain)).to_pylist())
+        sizes = np.r_[np.diff(ends, prepend=0), sizes]
+        order = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
+        found, ends = _picked(np.concatenate([ids, others]), sizes, order)
+        return found, np.diff(ends, prepend=0)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """By text, its ids and ``end_id`` as little-endian 32-bit numbers; null is an empty text."""
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
-        ids = self._ids_of(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        pool = np.fromiter(chain.from_iterable(ids), "<u4", sizes.sum())
-        starts, word = np.cumsum(sizes) - sizes, coded.indices.to_numpy(zero_copy_only=False)
-        parts, counts = [], np.zeros(len(word) + 1, dtype=np.int64)
-        for at in range(0, len(word), 1 << 20):
-            part = word[at:at + (1 << 20)]
-            size = sizes[part]
-            ends = np.cumsum(size)
-            counts[at + 1:at + 1 + len(part)] = counts[at] + ends
-            parts.append(pool[np.repeat(starts[part] - ends + size, size) + np.arange(size.sum())])
-        ends = counts[np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))] if len(texts) else np.zeros(0, np.int64)
-        found = np.insert(np.concatenate([*parts, np.zeros(0, "<u4")]), ends, end_id)
+        found, ends = _picked(*self._pool(coded.dictionary), coded.indices.to_numpy(zero_copy_only=False))
+        ends = np.r_[0, ends][np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)]
         offsets = 4 * np.r_[0, ends + np.arange(1, len(texts) + 1)].astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
+        return pa.Array.from_buffers(pa.binary(), len(texts), [
+            None, pa.py_buffer(offsets), pa.py_buffer(np.insert(found, ends, end_id))])
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -155,8 +170,8 @@ def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
             .mapInArrow(each, "doc_id long, ids binary"))
 
 
-def ids_by_frequency(tokens: DataFrame) -> np.ndarray:
-    """All ids that occur, the most frequent first; no more than the vocabulary holds."""
+def ids_by_frequency(tokens: DataFrame) -> tuple[np.ndarray, int]:
+    """(all ids that occur, the most frequent first; how many there are with repeats)."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
@@ -167,8 +182,9 @@ def ids_by_frequency(tokens: DataFrame) -> np.ndarray:
                 counts = found
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    counts = tokens.select("ids").mapInArrow(each, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    return np.array([r.id for r in counts.orderBy(F.desc("n"), "id").collect()], dtype="<u4")
+    counts = (tokens.select("ids").mapInArrow(each, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+              .orderBy(F.desc("n"), "id").collect())  # no more rows than the vocabulary has
+    return np.array([r.id for r in counts], dtype="<u4"), sum(r.n for r in counts)
 
 
 def _storage(path: str) -> tuple[fs.FileSystem, str]:
@@ -186,19 +202,23 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     spark = docs.sparkSession
     tokenized(docs, definition, end_id).write.option("compression", "zstd").parquet(f"{folder}/unordered")
     tokens = spark.read.parquet(f"{folder}/unordered")
-    order = ids_by_frequency(tokens)
+    order, total = ids_by_frequency(tokens)
     storage, path = _storage(folder)
     with storage.open_output_stream(f"{path}/ids") as out:
         out.write(order.tobytes())
     ranks = np.zeros(int(order.max(initial=0)) + 1, dtype=np.uint32)
     ranks[order] = np.arange(len(order))
     rank_of = spark.sparkContext.broadcast(ranks)
+    # Documents go to files by bounds on their ids, found without encoding anything.
+    files = max(1, min(total // FILE_IDS, shuffle_parallelism(spark)))
+    bounds = np.unique(tokens.approxQuantile("doc_id", [n / files for n in range(1, files)], 0.1 / files))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coded = [encode_ranks(rank_of.value[np.frombuffer(ids.as_buffer(), "<u4")]) for ids in batch["ids"]]
+            file = np.searchsorted(bounds, batch["doc_id"].fill_null(-2**63).to_numpy(zero_copy_only=False))
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "ids": pa.array([len(i.as_buffer()) // 4 for i in batch["ids"]], pa.int64()),
+                "file": file.astype(np.int32), "doc_id": batch["doc_id"], "ids": pa.array([len(i.as_buffer()) // 4 for i in batch["ids"]], pa.int64()),
                 "control": pa.array([c for c, _ in coded], pa.binary()), "data": pa.array([d for _, d in coded], pa.binary())})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,8 +248,8 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
         yield pa.RecordBatch.from_pylist(index, schema)
         yield pa.RecordBatch.from_pylist([{"part": part, "earlier": earlier}], schema)  # the file's ids in all
 
-    (tokens.mapInArrow(encode, "doc_id long, ids long, control binary, data binary")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids", "data")
+    (tokens.mapInArrow(encode, "file int, doc_id long, ids long, control binary, data binary")
+     .repartitionById(files, "file").sortWithinPartitions("doc_id", "ids", "data")
      .mapInArrow(write, "part int, file string, start long, bytes long, earlier long")
      .write.parquet(f"{folder}/index"))
 
