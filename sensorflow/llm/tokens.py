@@ -211,7 +211,8 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     rank_of = spark.sparkContext.broadcast(ranks)
     # Documents go to files by bounds on their ids, found without encoding anything.
     files = max(1, min(total // FILE_IDS, shuffle_parallelism(spark)))
-    bounds = np.unique(tokens.approxQuantile("doc_id", [n / files for n in range(1, files)], 0.1 / files))
+    cuts = F.percentile_approx("doc_id", [n / files for n in range(1, files)] or [0.5], 10 * files)
+    bounds = np.unique(np.array(tokens.agg(cuts).first()[0] or [], dtype=np.int64))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
