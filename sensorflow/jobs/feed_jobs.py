@@ -164,7 +164,7 @@ WITH f AS (
          regexp_replace(p[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f3
   FROM f
 )
-SELECT msg_id AS seq, f1 AS id, TRY_CAST(f2 AS BIGINT) AS time, CAST(f3 AS DOUBLE) AS temperature
+SELECT msg_id AS seq, f1 AS id, TRY_CAST(f2 AS BIGINT) AS time, TRY_CAST(f3 AS DOUBLE) AS temperature
 FROM s
 WHERE value IS NOT NULL AND n >= 3
   AND regexp_full_match(f2, '[+-]?[0-9]+') AND TRY_CAST(f2 AS BIGINT) IS NOT NULL
@@ -194,7 +194,7 @@ WITH f AS (
          regexp_replace(p[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f3
   FROM f
 )
-SELECT msg_id AS seq, f1 AS id, f2 AS time, CAST(f3 AS DOUBLE) AS temperature
+SELECT msg_id AS seq, f1 AS id, f2 AS time, TRY_CAST(f3 AS DOUBLE) AS temperature
 FROM s
 WHERE value IS NOT NULL AND n >= 3
   AND regexp_full_match(f3, '([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)')

@@ -1,253 +1,135 @@
-"""User-supplied per-key logic: process functions with state and timers, and folds.
+"""User-supplied functions: several rows from one, and reduce functions per key.
 
-Built-in column operators cover the standard jobs and split hot keys. These entry
-points accept arbitrary Python callbacks, which cannot be split: each key is handled
-by one task, reading its rows in order as a stream of Arrow batches (never collected
-into memory). Prefer the built-in operators when they express the logic.
+A reduce function's keys are split over tasks, however large one is. The function joins two partial results, and a row is the smallest partial result. As it may
+join earlier results in any grouping, a key needn't be read by one task: rows are sorted over
+all partitions, each partition reduces its own part, and what one partition leaves open is
+carried into the next.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, StructType
 
-from sensorflow.session import ship_package
+from sensorflow.session import fixed, ship_package
 
+class NeighbourPairs:
+    """A table function: every two neighbouring words of a line, split at single spaces."""
 
-class TimerContext:
-    """What a process function sees: the current clock and a timer service."""
+    def eval(self, line: str):
+        words = [w for w in line.split(" ") if w]
+        yield from zip(words, words[1:])
 
-    def __init__(self, clock_us: int):
-        self.clock_us = clock_us
-        self.timers: set[int] = set()
 
-    def current_time(self) -> int:
-        """The clock of the row being processed (microseconds)."""
-        return self.clock_us
+def expand_rows(df: DataFrame, column: str, rows_of: type, output_schema: str) -> DataFrame:
+    """The rows that a user's table function returns for the value of ``column``, from all of ``df``.
 
-    def register_timer(self, at_us: int) -> None:
-        self.timers.add(int(at_us))
-
-    def delete_timer(self, at_us: int) -> None:
-        self.timers.discard(int(at_us))
-
-
-class KeyedProcessFunction:
-    """Base class for user process functions.
-
-    ``process`` is called for every row of a key in order and ``on_timer`` when the
-    clock reaches a registered timer (before rows with the same or a later clock).
-    ``state`` is a dict kept per key; values must be JSON-serialisable. Both return
-    an iterable of output tuples matching ``output_schema``.
+    ``rows_of`` is a class whose method ``eval(value)`` yields any number of rows, also none.
     """
+    ship_package(df.sparkSession)
+    function = F.udtf(rows_of, returnType=output_schema, useArrow=True)
+    names = StructType.fromDDL(output_schema).names
+    return df.select(column).where(F.col(column).isNotNull()).lateralJoin(function(F.col(column).outer())).select(*names)
 
-    output_schema: str = ""
-
-    def process(self, key: Any, row: dict, state: dict, ctx: TimerContext) -> Iterable[tuple]:
-        return ()
-
-    def on_timer(self, key: Any, at_us: int, state: dict, ctx: TimerContext) -> Iterable[tuple]:
-        return ()
-
-
-def _fire_due(fn, key, state, ctx, until_us, out):
-    while ctx.timers:
-        first = min(ctx.timers)
-        if until_us is not None and first > until_us:
-            break
-        ctx.timers.discard(first)
-        ctx.clock_us = first
-        out.extend(fn.on_timer(key, first, state, ctx))
-
-
-def _arrow_batch(rows: list, arrow_schema: pa.Schema) -> pa.RecordBatch:
-    """Rows (tuples) to an Arrow batch; NaN stays NaN and None stays null."""
-    columns = list(zip(*rows)) if rows else [[] for _ in arrow_schema]
-    arrays = [pa.array(list(col), type=field.type) for col, field in zip(columns, arrow_schema)]
-    return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-
-def _arrow_schema(df: DataFrame, ddl: str) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    return to_arrow_schema(_parse_datatype_string(ddl))
-
-
-def _keyed_runner(fn: KeyedProcessFunction, key_col: str, clock_col: str, arrow_schema: pa.Schema):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state, ctx = None, {}, TimerContext(0)
-        out: list = []
-        for batch in batches:
-            for rec in batch.to_pylist():
-                k = rec[key_col]
-                if k != current:
-                    if current is not None:
-                        _fire_due(fn, current, state, ctx, None, out)
-                    current, state, ctx = k, {}, TimerContext(0)
-                clock = int(rec[clock_col])
-                _fire_due(fn, k, state, ctx, clock, out)
-                ctx.clock_us = clock
-                out.extend(fn.process(k, rec, state, ctx))
-            if out:
-                yield _arrow_batch(out, arrow_schema)
-                out = []
-        if current is not None:
-            _fire_due(fn, current, state, ctx, None, out)
-        if out:
-            yield _arrow_batch(out, arrow_schema)
-    return run
-
-
-def keyed_process(df: DataFrame, fn: KeyedProcessFunction, key: str = "id", order: str = "seq",
-                  clock: str = "arrived_at") -> DataFrame:
-    """Run ``fn`` over each key's rows in ``order``; ``clock`` (a timestamp) drives timers.
 
-    Timers still pending after a key's last row fire at the end of the input.
-    """
-    ship_package(df.sparkSession)
-    staged = df.withColumn("__clock_us", F.unix_micros(F.col(clock)))
-    runner = _keyed_runner(fn, key, "__clock_us", _arrow_schema(df, fn.output_schema))
-    return (staged.repartition(key).sortWithinPartitions(key, order)
-            .mapInArrow(runner, fn.output_schema))
+Join = Callable[[dict, dict], dict]
 
 
-def keyed_fold(df: DataFrame, reduce_fn: Callable[[dict, dict], dict], output_schema: str,
-               key: str | list[str] = "id", order: str = "seq", emit: str = "every") -> DataFrame:
-    """Left fold of ``reduce_fn(acc, new) -> acc`` over each key's rows in ``order``.
+def keyed_fold(df: DataFrame, join: Join, output_schema: str, key: str | list[str] = "id",
+               order: str = "seq", emit: str = "every") -> DataFrame:
+    """Reduce each key's rows in ``order`` with ``join(earlier, later)``.
 
-    The first row passes unchanged. ``emit='every'`` outputs the accumulator after
-    every row (a rolling fold); ``emit='last'`` only the final one per key (use a key
-    that includes a window start for a windowed fold). Output columns are the
-    ``output_schema`` fields, taken from the accumulator dict.
+    ``join`` gets and returns dicts with the columns of ``df``. It must be associative:
+    joining a with b, then with c, equals joining a with what b and c give. A key's first row
+    passes unchanged. ``emit='every'`` returns the result after each row (a rolling fold),
+    ``emit='last'`` only the final one per key (with a window's start in the key, one per
+    window). Output columns are those of ``output_schema``. Equal ``order`` values may be
+    joined in any order.
     """
     ship_package(df.sparkSession)
     keys = [key] if isinstance(key, str) else list(key)
-    names = [f.split()[0] for f in output_schema.split(",")]
-    arrow_schema = _arrow_schema(df, output_schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, acc = None, None
-        out: list = []
-        for batch in batches:
-            for rec in batch.to_pylist():
-                k = tuple(rec[c] for c in keys)
-                if k != current:
-                    if emit == "last" and current is not None:
-                        out.append([acc.get(n) for n in names])
-                    current, acc = k, dict(rec)
-                else:
-                    acc = reduce_fn(acc, rec)
-                if emit == "every":
-                    out.append([acc.get(n) for n in names])
-            if out:
-                yield _arrow_batch(out, arrow_schema)
+    rows = fixed(df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order))
+    # One or two partial results for each partition.
+    ends = [r.asDict() for r in rows.mapInArrow(_ends(join, keys, to_arrow_schema(df.schema)),
+                                                StructType([*df.schema]).add("_part", IntegerType())).collect()]
+    carried, unfinished = _carried(ends, join, keys)
+    schema = StructType.fromDDL(output_schema)
+    return rows.mapInArrow(_folded(join, keys, carried, unfinished, emit, to_arrow_schema(schema)), schema)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[bool, dict]]:
+    """Every row, and whether it starts another key."""
+    current = None
+    for batch in batches:
+        for row in batch.to_pylist():
+            this = [row[k] for k in keys]
+            yield this != current, row
+            current = this
+
+
+def _ends(join: Join, keys: list[str], schema: pa.Schema):
+    """The results of a partition's first and last key, which neighbours may share."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = result = None
+        for starts, row in _runs(batches, keys):
+            if starts and result is not None and first is None:
+                first = result
+            result = row if starts else join(result, row)
+        found = [{**r, "_part": TaskContext.get().partitionId()} for r in (first, result) if r is not None]
+        yield pa.RecordBatch.from_pylist(found, schema.append(pa.field("_part", pa.int32())))
+
+    return each
+
+
+def _carried(ends: list[dict], join: Join, keys: list[str]) -> tuple[dict[int, dict], set[int]]:
+    """By partition, the result so far of its first key; and partitions whose last key goes on."""
+    by_part: dict[int, list[dict]] = {}
+    for end in ends:
+        by_part.setdefault(end.pop("_part"), []).append(end)
+    carried, unfinished, before, result = {}, set(), None, None
+    for part in sorted(by_part):
+        first, last = by_part[part][0], by_part[part][-1]
+        if result is not None and all(result[k] == first[k] for k in keys):
+            carried[part] = result
+            unfinished.add(before)
+        alone = len(by_part[part]) == 1 and part in carried
+        before, result = part, join(result, last) if alone else last
+    return carried, unfinished
+
+
+def _folded(join: Join, keys: list[str], carried: dict[int, dict], unfinished: set[int], emit: str, schema: pa.Schema):
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        result, out = carried.get(part), []
+        goes_on = result is not None
+        for starts, row in _runs(batches, keys):
+            if starts and not goes_on:
+                if emit == "last" and result is not None:
+                    out.append(result)
+                result = row
+            else:
+                result, goes_on = join(result, row), False
+            if emit == "every":
+                out.append(result)
+            if len(out) >= 10_000:
+                yield _batch(out, schema)
                 out = []
-        if emit == "last" and current is not None:
-            out.append([acc.get(n) for n in names])
-        if out:
-            yield _arrow_batch(out, arrow_schema)
-
-    return (df.repartition(*keys).sortWithinPartitions(*keys, order)
-            .mapInArrow(run, output_schema))
+        if emit == "last" and result is not None and part not in unfinished:
+            out.append(result)
+        yield _batch(out, schema)
 
+    return each
 
-def keyed_process_stream(stream: DataFrame, fn: KeyedProcessFunction, key: str = "id",
-                         order: str = "seq", clock: str = "arrived_at") -> DataFrame:
-    """Run ``fn`` on a stream: state and timers survive batches and restarts.
 
-    Timers are event-time timeouts on ``clock`` (watermark delay 0): a key's timers fire
-    once the stream's clock passes them, even if the key sends nothing more. The state
-    dict and pending timers are kept as JSON in Spark's state store. Rows reach ``fn``
-    through pandas, where a null in a float column arrives as NaN; filter nulls first
-    when the difference matters (the batch form reads Arrow and keeps them apart).
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    ship_package(stream.sparkSession)
-    names = [f.split()[0] for f in fn.output_schema.split(",")]
-
-    def fold(k, pdfs, state):
-        import pandas as pd
-
-        saved, timers = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ({}, [])
-        ctx = TimerContext(0)
-        ctx.timers = set(timers)
-        out: list = []
-        if state.hasTimedOut:
-            _fire_due(fn, k[0], saved, ctx, state.getCurrentWatermarkMs() * 1000, out)
-        else:
-            parts = [p for p in pdfs if len(p)]
-            if k[0] is None or not parts:
-                return
-            rows = pd.concat(parts, ignore_index=True).sort_values(order, kind="stable")
-            for rec in rows.to_dict("records"):
-                t = int(rec["__clock_us"])
-                _fire_due(fn, k[0], saved, ctx, t, out)
-                ctx.clock_us = t
-                out.extend(fn.process(k[0], rec, saved, ctx))
-        state.update((json.dumps(saved), json.dumps(sorted(ctx.timers))))
-        if ctx.timers:
-            state.setTimeoutTimestamp(min(ctx.timers) // 1000 + 1)
-        if out:
-            yield pd.DataFrame(out, columns=names)
-
-    staged = (stream.withWatermark(clock, "0 seconds")
-              .withColumn("__clock_us", F.unix_micros(F.col(clock))))
-    return staged.groupBy(key).applyInPandasWithState(
-        fold, fn.output_schema, "state string, timers string", "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-class RisingProcess(KeyedProcessFunction):
-    """The rising-temperature rule written as a process function (state + timers)."""
-
-    output_schema = "id string, fired_us long"
-
-    def __init__(self, delay_us: int = 5_000_000):
-        self.delay_us = delay_us
-
-    def process(self, key, row, state, ctx):
-        c = row["temperature"]
-        last = state.get("last", 0.0)
-        timer = state.get("timer")
-        if c > last and last != 0 and timer is None:
-            state["timer"] = ctx.current_time() + self.delay_us
-            ctx.register_timer(state["timer"])
-        elif c < last or last == 0:
-            if timer is not None:
-                ctx.delete_timer(timer)
-            state["timer"] = None
-        state["last"] = c
-        return ()
-
-    def on_timer(self, key, at_us, state, ctx):
-        state["timer"] = None
-        return [(key, at_us)]
-
-
-class SilenceAlarm(KeyedProcessFunction):
-    """Reports a key's last row once nothing has followed it for ``delay_us``."""
-
-    output_schema = "id string, last_seq long, last_seen_us long, fired_us long"
-
-    def __init__(self, delay_us: int = 5_000_000):
-        self.delay_us = delay_us
-
-    def process(self, key, row, state, ctx):
-        if state:
-            ctx.delete_timer(state["seen"] + self.delay_us)
-        state.update(seq=int(row["seq"]), seen=ctx.current_time())
-        ctx.register_timer(ctx.current_time() + self.delay_us)
-        return ()
-
-    def on_timer(self, key, at_us, state, ctx):
-        return [(key, state["seq"], state["seen"], at_us)]
+def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([r[f.name] for r in rows], f.type) for f in schema], schema=schema)
 
 
 def join_extremes(earlier: dict, later: dict) -> dict:
@@ -259,10 +141,11 @@ def join_extremes(earlier: dict, later: dict) -> dict:
             "max_temperature": float("nan") if has_nan else max(high)}
 
 
-def step_fold(acc: dict, new: dict) -> dict:
-    """The arrival-order fold: new id, previous time minus one, new temperature plus ten."""
-    return {**new, "time": acc["time"] - 1, "temperature": new["temperature"] + 10}
-
+def join_steps(earlier: dict, later: dict) -> dict:
+    """The last reading, its temperature plus ten, under the first time less one for each later reading.
 
-__all__ = ["KeyedProcessFunction", "TimerContext", "keyed_process", "keyed_fold", "RisingProcess",
-           "SilenceAlarm", "join_extremes", "step_fold", "json"]
+    ``cnt`` tells how many readings a result stands for; a single one has no ten added yet.
+    """
+    added = 10 if later["cnt"] == 1 else 0
+    return {**later, "time": earlier["time"] - later["cnt"], "temperature": later["temperature"] + added,
+            "cnt": earlier["cnt"] + later["cnt"]}

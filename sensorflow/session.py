@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +71,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def fixed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its rows and partitions settled.
+
+    Later steps then agree on them, also after executors were lost.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package's functions usable in Python workers without installing it.
 

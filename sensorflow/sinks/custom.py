@@ -1,90 +1,134 @@
-"""Delivering rows through user-written writers with open, write and close hooks."""
+"""Exports through user-written writers: the store shows all rows of an export, or none.
+
+A writer has hooks for its tasks (``open``, ``write``, ``close``) and one that makes the whole
+export visible (``commit``). Spark's data source writer calls them: the commit comes once,
+after every task has succeeded, and a task that fails is tried again from its first row.
+"""
 
 from __future__ import annotations
 
 import json
-import os
-from collections.abc import Iterator
+import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from sensorflow.session import ship_package
 
 
-class BatchWriter:
-    """Base class for user writers; one instance is used per task.
+class ExportWriter:
+    """Base class for user writers. Every try of a task gets a copy of its own.
 
-    ``open(partition_id, epoch_id)`` returns False to skip a partition (already
-    delivered), ``write(batch)`` receives a pandas DataFrame of rows and ``close(error)``
-    always runs. Batches arrive as Arrow record batches, so null and NaN stay apart.
-    Writers that key their output by (partition, epoch) are replay-safe.
+    ``open`` prepares the task's part of the store, ``write`` takes its rows, in batches, and
+    ``close`` ends the part and returns a receipt. ``commit`` gets the receipts of all tasks.
+    ``abort`` gets those of the tasks that had succeeded when the export failed. Rows must not
+    show in the store before ``commit``.
     """
 
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        return True
+    def open(self, schema: pa.Schema) -> None:
+        return None
 
     def write(self, batch: pa.RecordBatch) -> None:
         raise NotImplementedError
 
-    def close(self, error: BaseException | None) -> None:
+    def close(self) -> str:
+        return ""
+
+    def commit(self, receipts: list[str]) -> None:
         return None
 
+    def abort(self, receipts: list[str]) -> None:
+        return None
 
-def deliver(df: DataFrame, writer: BatchWriter, epoch_id: int = 0) -> DataFrame:
-    """Lazily deliver ``df`` through ``writer``; the returned report (partition, rows) runs it.
 
-    For streams call it from ``foreachBatch`` with the batch id as ``epoch_id``.
-    """
-    ship_package(df.sparkSession)
-
-    def report(partition: int, rows: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"partition": pa.array([partition], pa.int32()),
-                                           "rows": pa.array([rows], pa.int64())})
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        partition = TaskContext.get().partitionId()
-        if not writer.open(partition, epoch_id):
-            yield report(partition, 0)
-            return
-        written, error = 0, None
-        try:
-            for batch in batches:
-                writer.write(batch)
-                written += batch.num_rows
-        except BaseException as exc:
-            error = exc
-            raise
-        finally:
-            writer.close(error)
-        yield report(partition, written)
-
-    return df.mapInArrow(run, "partition int, rows long")
-
-
-class JsonLinesFolderWriter(BatchWriter):
-    """Example writer: each (epoch, partition) becomes one JSON-lines file in a folder.
-
-    Re-delivering the same epoch rewrites the same files, so replays add nothing.
+class _Receipt(WriterCommitMessage):
+    def __init__(self, text: str):
+        self.text = text
+
+
+class _Tasks(DataSourceArrowWriter):
+    def __init__(self, writer: ExportWriter):
+        self.writer = writer
+
+    def write(self, iterator) -> WriterCommitMessage:
+        opened = False
+        for batch in iterator:
+            if not opened:
+                self.writer.open(batch.schema)
+                opened = True
+            self.writer.write(batch)
+        return _Receipt(self.writer.close() if opened else "")
+
+    def commit(self, messages) -> None:
+        self.writer.commit([m.text for m in messages if m is not None and m.text])
+
+    def abort(self, messages) -> None:
+        self.writer.abort([m.text for m in messages if m is not None and m.text])
+
+
+def export(rows: DataFrame, writer: ExportWriter) -> None:
+    """Send all ``rows`` through ``writer``. If it fails, the store stays as it was."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    format_name = f"export_{uuid.uuid4().hex}"
+
+    class Export(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return format_name
+
+        def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
+            return _Tasks(writer)
+
+    spark.dataSource.register(Export)
+    rows.write.format(format_name).mode("append").save()
+
+
+class FolderStoreWriter(ExportWriter):
+    """Keeps exports as Parquet files in any folder that Arrow can reach.
+
+    Only files that an export's list names belong to the store. The list is written last, in
+    one piece, so readers see the whole export at once, and files of failed tasks never.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self._final = os.path.join(self.folder, f"epoch-{epoch_id}-part-{partition_id:05d}.json")
-        self._tmp = self._final + ".inprogress"
-        self._handle = open(self._tmp, "w", encoding="utf-8")
-        return True
+    def _storage(self) -> tuple[fs.FileSystem, str]:
+        storage, path = fs.FileSystem.from_uri(self.folder) if "://" in self.folder else (fs.LocalFileSystem(), self.folder)
+        storage.create_dir(path)
+        return storage, path
 
-    def write(self, batch: pa.RecordBatch) -> None:
-        for rec in batch.to_pylist():
-            self._handle.write(json.dumps(rec, default=str, allow_nan=True) + "\n")
+    def open(self, schema: pa.Schema) -> None:
+        storage, path = self._storage()
+        self.file = f"{uuid.uuid4().hex}.parquet"
+        self.out = pq.ParquetWriter(f"{path}/{self.file}", schema, filesystem=storage)
 
-    def close(self, error: BaseException | None) -> None:
-        self._handle.close()
-        if error is None:
-            os.replace(self._tmp, self._final)
+    def write(self, batch: pa.RecordBatch) -> None:
+        self.out.write_batch(batch)
+
+    def close(self) -> str:
+        self.out.close()
+        return self.file
+
+    def commit(self, receipts: list[str]) -> None:
+        storage, path = self._storage()
+        name = f"{path}/{uuid.uuid4().hex}"
+        with storage.open_output_stream(f"{name}.new") as out:
+            out.write(json.dumps(receipts).encode())
+        storage.move(f"{name}.new", f"{name}.export")
+
+    def contents(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All rows of all exports that were committed."""
+        storage, path = self._storage()
+        lists = [f for f in storage.get_file_info(fs.FileSelector(path)) if f.path.endswith(".export")]
+        files = []
+        for found in lists:
+            with storage.open_input_stream(found.path) as source:
+                files += json.loads(source.read())
+        if not files:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*[f"{self.folder}/{name}" for name in files])

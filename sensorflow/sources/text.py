@@ -21,9 +21,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                       "value")
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New text files landing in ``folder`` as a stream of lines (parallel and replayable)."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """New text files in ``folder`` and folders below it as a stream of lines.
+
+    A line ends at a line feed; a carriage return right before it belongs to the line end.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    value = F.col("value")
+    return reader.text(folder).select(
+        F.when(value.endswith("\r"), F.substr(value, F.lit(1), F.length(value) - 1)).otherwise(value).alias("value"))

@@ -117,7 +117,6 @@ RISING_CASES = [
 @pytest.mark.parametrize("rows,fires", RISING_CASES)
 def test_rising_alert_timer_rules(spark, rows, fires):
     from sensorflow.operators.alerts import rising_alerts
-    from sensorflow.operators.custom import RisingProcess, keyed_process
 
     df = spark.createDataFrame(
         [(i + 1, "s", clock, float(t)) for i, (clock, t) in enumerate(rows)],
@@ -127,8 +126,6 @@ def test_rising_alert_timer_rules(spark, rows, fires):
         got = sorted(r.t for r in rising_alerts(df, max_group_rows=limit)
                      .select(F.unix_seconds("fired_at").alias("t")).collect())
         assert got == fires
-    by_process = sorted(r.fired_us // 1_000_000 for r in keyed_process(df, RisingProcess()).collect())
-    assert by_process == fires
 
 
 @pytest.mark.parametrize("size,slide,offset", [(10, 4, 0), (7, 3, 2), (5, 5, 1), (8, 4, 28800)])

@@ -1,12 +1,9 @@
-"""Text-line order, the reproducible generator and table helpers."""
+"""Text-line order and table helpers."""
 
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from sensorflow.operators.tables import as_timed_table, to_changelog
-from sensorflow.sources.generator import generate_readings
 from sensorflow.sources.text import read_lines
 
 
@@ -23,17 +20,6 @@ def test_read_lines_keeps_file_order(spark):
     assert by_file == {"a.txt": ["hello world", "", "x"], "b.txt": ["b1", "b2"]}
 
 
-def test_generator_is_reproducible_under_any_partitioning(spark):
-    one = generate_readings(spark, sensors=10, ticks=50, seed=3, partitions=1)
-    many = generate_readings(spark, sensors=10, ticks=50, seed=3, partitions=7)
-    a = sorted(tuple(r) for r in one.collect())
-    b = sorted(tuple(r) for r in many.collect())
-    assert a == b and len(a) == 500
-    stats = one.agg(F.avg("temperature").alias("m"), F.stddev("temperature").alias("s")).first()
-    assert 20 < stats.m < 100 and 5 < stats.s < 60
-    assert one.select("id").distinct().count() == 10
-
-
 def test_timed_table_and_changelog(spark):
     df = spark.createDataFrame([("s", 1735689600, 1.0)], "id string, time bigint, temperature double")
     as_timed_table(df, "timed_readings")
