@@ -3,15 +3,16 @@
 Each ``run_*`` function reads the landed tables under ``tables_dir`` and writes under
 ``out_dir`` (or to the given external target). Outputs that belong together come from
 one read: routed rows carry an ``output`` column and are written partitioned by it, and
-a job writing several outputs parses the feed once and keeps the parse (memory, then
-local disk) until its last write.
+a job writing several outputs parses the feed once and keeps the parse in the checkpoint
+folder.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import labelled_line
@@ -21,29 +22,28 @@ from sensorflow.operators.latest import latest_per_key
 from sensorflow.operators.rolling import rolling_sum
 from sensorflow.operators.routing import split_outputs
 from sensorflow.operators.windows import window_min
+from sensorflow.session import fixed
 from sensorflow.sinks.files import tuple_text, write_table, write_text_lines
 from sensorflow.sinks.jdbc import upsert_jdbc
 from sensorflow.sinks.kafka import write_topic
 from sensorflow.sinks.stores import index_documents, write_hash_fields
-from sensorflow.sources.feed import flag_feed, split_flagged
+from sensorflow.sources.feed import flag_feed, quarantine, split_flagged
 from sensorflow.sources.tables import feed_lines
 
 
-class _ParsedFeed:
-    """The feed parsed once, persisted for all outputs of one job."""
+def parse_once(spark: SparkSession, tables_dir: str, time_as_text: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(readings, quarantine) of the feed, parsed once for all outputs of one job."""
+    return split_flagged(fixed(flag_feed(feed_lines(spark, tables_dir), time_as_text)))
 
-    def __init__(self, spark: SparkSession, tables_dir: str, time_as_text: bool = False):
-        from pyspark import StorageLevel
 
-        self.flagged = flag_feed(feed_lines(spark, tables_dir), time_as_text)
-        self.flagged.persist(StorageLevel.MEMORY_AND_DISK)
-        self.parsed, self.bad = split_flagged(self.flagged)
+def run_feed_job(job: Callable[[SparkSession, str], DataFrame], spark: SparkSession, tables_dir: str, out_dir: str,
+                 time_as_text: bool = False) -> None:
+    """Write what a job over the sensor feed returns, and the messages that it couldn't use.
 
-    def __enter__(self) -> "_ParsedFeed":
-        return self
-
-    def __exit__(self, *exc) -> None:
-        self.flagged.unpersist()
+    ``time_as_text`` is for jobs that take a message's time as text, so any time is good.
+    """
+    write_table(job(spark, tables_dir), os.path.join(out_dir, "result"))
+    write_table(quarantine(feed_lines(spark, tables_dir), time_as_text), os.path.join(out_dir, "quarantine"))
 
 
 def run_batch_word_count(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -66,48 +66,48 @@ def run_labelled_text_output(spark: SparkSession, tables_dir: str, out_dir: str,
 def run_parse_feed(spark: SparkSession, tables_dir: str, out_dir: str,
                    time_as_text: bool = False) -> None:
     """Parsed readings and the quarantine (msg_id, value), as two tables from one parse."""
-    with _ParsedFeed(spark, tables_dir, time_as_text) as feed:
-        write_table(feed.parsed, os.path.join(out_dir, "readings"))
-        write_table(feed.bad, os.path.join(out_dir, "quarantine"))
+    parsed, bad = parse_once(spark, tables_dir, time_as_text)
+    write_table(parsed, os.path.join(out_dir, "readings"))
+    write_table(bad, os.path.join(out_dir, "quarantine"))
 
 
 def run_transform_rolling_sum(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Running sums written as ``sensor> (seq,id,time,temperature)`` lines, plus quarantine."""
-    with _ParsedFeed(spark, tables_dir, time_as_text=True) as feed:
-        sums = rolling_sum(feed.parsed)
-        line = labelled_line("sensor", tuple_text("seq", "id", "time", "temperature"))
-        write_text_lines(sums.select(line.alias("line")), os.path.join(out_dir, "sums"))
-        write_table(feed.bad, os.path.join(out_dir, "quarantine"))
+    parsed, bad = parse_once(spark, tables_dir, time_as_text=True)
+    sums = rolling_sum(parsed)
+    line = labelled_line("sensor", tuple_text("seq", "id", "time", "temperature"))
+    write_text_lines(sums.select(line.alias("line")), os.path.join(out_dir, "sums"))
+    write_table(bad, os.path.join(out_dir, "quarantine"))
 
 
 def run_split_and_select(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Outputs high, lower and all as separate folders (``output=<name>``), one scan."""
-    with _ParsedFeed(spark, tables_dir, time_as_text=True) as feed:
-        write_table(split_outputs(feed.parsed), os.path.join(out_dir, "outputs"),
-                    partition_by=("output",))
-        write_table(feed.bad, os.path.join(out_dir, "quarantine"))
+    parsed, bad = parse_once(spark, tables_dir, time_as_text=True)
+    write_table(split_outputs(parsed), os.path.join(out_dir, "outputs"),
+                partition_by=("output",))
+    write_table(bad, os.path.join(out_dir, "quarantine"))
 
 
 def run_jump_alert_fanout(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Readings, 5-degree and 10-degree alerts as three outputs of one read of the feed."""
-    with _ParsedFeed(spark, tables_dir) as feed:
-        flagged = jump_flags(feed.parsed, {"_p": 5.0, "_f": 10.0}, keep=("time",))
-        outputs = F.array(F.lit("readings"), F.when(F.col("_p"), F.lit("process")),
-                          F.when(F.col("_f"), F.lit("flatmap")))
-        routed = (flagged.select(F.explode(outputs).alias("output"), "seq", "id", "time",
-                                 "last_temperature", "temperature")
-                  .where(F.col("output").isNotNull()))
-        write_table(routed, os.path.join(out_dir, "outputs"), partition_by=("output",))
-        write_table(feed.bad, os.path.join(out_dir, "quarantine"))
+    parsed, bad = parse_once(spark, tables_dir)
+    flagged = jump_flags(parsed, {"_p": 5.0, "_f": 10.0}, keep=("time",))
+    outputs = F.array(F.lit("readings"), F.when(F.col("_p"), F.lit("process")),
+                      F.when(F.col("_f"), F.lit("flatmap")))
+    routed = (flagged.select(F.explode(outputs).alias("output"), "seq", "id", "time",
+                             "last_temperature", "temperature")
+              .where(F.col("output").isNotNull()))
+    write_table(routed, os.path.join(out_dir, "outputs"), partition_by=("output",))
+    write_table(bad, os.path.join(out_dir, "quarantine"))
 
 
 def run_tumbling_min_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Window minimums (1 s watermark delay), the parsed readings and the quarantine."""
-    with _ParsedFeed(spark, tables_dir) as feed:
-        write_table(window_min(feed.parsed, size=5, late="drop", delay=1),
-                    os.path.join(out_dir, "minimums"))
-        write_table(feed.parsed, os.path.join(out_dir, "readings"))
-        write_table(feed.bad, os.path.join(out_dir, "quarantine"))
+    parsed, bad = parse_once(spark, tables_dir)
+    write_table(window_min(parsed, size=5, late="drop", delay=1),
+                os.path.join(out_dir, "minimums"))
+    write_table(parsed, os.path.join(out_dir, "readings"))
+    write_table(bad, os.path.join(out_dir, "quarantine"))
 
 
 def run_kafka_relay(spark: SparkSession, tables_dir: str, servers: str, topic: str = "sinkTest") -> None:

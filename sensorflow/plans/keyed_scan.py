@@ -33,7 +33,7 @@ def _nan():
 
 @dataclass(frozen=True)
 class Scan:
-    """One scan output: ``kind`` is count, sum, first, previous or min."""
+    """One scan output: ``kind`` is count, sum, exact, first, previous or min."""
     kind: str
     col: str | None
     out: str
@@ -49,6 +49,11 @@ def running_sum(col: str, out: str) -> Scan:
     return Scan("sum", col, out)
 
 
+def running_exact_sum(col: str, out: str) -> Scan:
+    """Like :func:`running_sum` for a decimal column; the sums stay decimal."""
+    return Scan("exact", col, out)
+
+
 def first_value(col: str, out: str) -> Scan:
     """``col`` of the key's first row."""
     return Scan("first", col, out)
@@ -109,12 +114,12 @@ def plan_chunks(df: DataFrame, keys: list[str] | str, order_col: str,
     return chunk_hot_keys(df, keys, order_col, max_group_rows)
 
 
-def _exact(c: Column) -> Column:
+def exact_part(c: Column) -> Column:
     """``c`` as a fixed-point number, whose sums don't depend on the order of rows; else null."""
     return F.when(F.abs(c) < EXACT_BELOW, c.cast("decimal(25,15)"))
 
 
-def _inexact(c: Column) -> Column:
+def inexact_part(c: Column) -> Column:
     """Values that have no such form: very large ones, infinities and NaN."""
     return F.when(~(F.abs(c) < EXACT_BELOW), c.cast("double"))
 
@@ -151,8 +156,10 @@ def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, sca
         if s.kind == "count":
             local_cols.append(F.row_number().over(w).cast("bigint").alias(f"__ks_v{i}"))
         elif s.kind == "sum":
-            local_cols.append(F.sum(_exact(F.col(s.col))).over(run).alias(f"__ks_v{i}"))
-            local_cols.append(F.sum(_inexact(F.col(s.col))).over(run).alias(f"__ks_w{i}"))
+            local_cols.append(F.sum(exact_part(F.col(s.col))).over(run).alias(f"__ks_v{i}"))
+            local_cols.append(F.sum(inexact_part(F.col(s.col))).over(run).alias(f"__ks_w{i}"))
+        elif s.kind == "exact":
+            local_cols.append(F.sum(s.col).over(run).alias(f"__ks_v{i}"))
         elif s.kind == "first":
             local_cols.append(F.first(s.col).over(run).alias(f"__ks_v{i}"))
         elif s.kind == "previous":
@@ -177,8 +184,10 @@ def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, sca
     aggs = [F.count(F.lit(1)).alias("__ks_cnt")]
     for i, s in enumerate(scans):
         if s.kind == "sum":
-            aggs.append(F.sum(_exact(F.col(s.col))).alias(f"__ks_a{i}"))
-            aggs.append(F.sum(_inexact(F.col(s.col))).alias(f"__ks_b{i}"))
+            aggs.append(F.sum(exact_part(F.col(s.col))).alias(f"__ks_a{i}"))
+            aggs.append(F.sum(inexact_part(F.col(s.col))).alias(f"__ks_b{i}"))
+        elif s.kind == "exact":
+            aggs.append(F.sum(s.col).alias(f"__ks_a{i}"))
         elif s.kind == "first":
             aggs.append(F.min_by(s.col, order_key).alias(f"__ks_a{i}"))
         elif s.kind == "previous":
@@ -197,6 +206,8 @@ def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, sca
         if s.kind == "sum":
             carry_cols.append(F.sum(f"__ks_a{i}").over(before).cast("decimal(35,15)").alias(f"__ks_c{i}"))
             carry_cols.append(F.sum(f"__ks_b{i}").over(before).alias(f"__ks_d{i}"))
+        elif s.kind == "exact":
+            carry_cols.append(F.sum(f"__ks_a{i}").over(before).alias(f"__ks_c{i}"))
         elif s.kind == "first":
             carry_cols.append(F.first(f"__ks_a{i}").over(whole).alias(f"__ks_c{i}"))
         elif s.kind == "previous":
@@ -214,7 +225,7 @@ def keyed_scan(df: DataFrame, keys: list[str] | str, order: list[str] | str, sca
     return joined.select(*base_cols, *finished)
 
 
-def _added(a: Column, b: Column) -> Column:
+def added(a: Column, b: Column) -> Column:
     """The sum of what isn't null."""
     return F.coalesce(a + b, a, b)
 
@@ -225,13 +236,15 @@ def _finish(s: Scan, i: int, carried: Column | None) -> Column:
         if s.kind == "min":
             return F.when(F.col(f"__ks_w{i}") == 1, _nan()).otherwise(local)
         if s.kind == "sum":
-            return _added(local.cast("double"), F.col(f"__ks_w{i}"))
+            return added(local.cast("double"), F.col(f"__ks_w{i}"))
         return local
     c = F.col(f"__ks_c{i}")
     if s.kind == "count":
         return local + F.coalesce(F.col("__ks_ccnt"), F.lit(0))
     if s.kind == "sum":
-        return _added(_added(local, c).cast("double"), _added(F.col(f"__ks_w{i}"), F.col(f"__ks_d{i}")))
+        return added(added(local, c).cast("double"), added(F.col(f"__ks_w{i}"), F.col(f"__ks_d{i}")))
+    if s.kind == "exact":
+        return added(local, c)
     if s.kind == "first":
         return F.when(carried, c).otherwise(local)
     if s.kind == "previous":

@@ -1,14 +1,16 @@
-"""Sink writers: JDBC merge on an in-process database, store clients, text outputs."""
+"""Sink writers: statements for databases, store clients, text outputs, quarantines."""
 
 import glob
 import json
 import os
 import tempfile
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.jobs import deliveries, feed_jobs
-from sensorflow.sinks.jdbc import upsert_statement
+from sensorflow.sinks.jdbc import upsert_statements
 from tests.conftest import data_dir
 
 SF = "sf0.001"
@@ -65,34 +67,48 @@ def test_hash_and_search_clients(spark):
     assert all(isinstance(v, str) for _, _, d in docs for v in d.values())
 
 
-def test_jdbc_upsert_matches_merge_and_replays(spark):
-    tables = data_dir(SF)
-    url = "jdbc:derby:memory:sensorflowtest;create=true"
-    sink = spark.read.parquet(f"{tables}/sensor_sink.parquet")
-    (sink.write.mode("overwrite").option("createTableColumnTypes", "id VARCHAR(256)")
-     .jdbc(url, "sensor", properties={}))
-    deliveries.run_jdbc_upsert(spark, tables, url, "sensor")
-    once = spark.read.jdbc(url, "sensor", properties={})
-    want = feed_jobs.jdbc_upsert_sensor(spark, tables)
-
-    def bag(df):
-        return sorted(repr((r.id, r.time, None if r.temperature is None else round(r.temperature, 9)))
-                      for r in df.collect())
-
-    assert bag(once) == bag(want)
-    deliveries.run_jdbc_upsert(spark, tables, url, "sensor")
-    assert bag(spark.read.jdbc(url, "sensor", properties={})) == bag(want)
-
-
-def test_upsert_statement_follows_the_database():
-    columns = ["id", "time", "temperature"]
-    assert upsert_statement("jdbc:mysql://db/test", "sensor", "stage", columns, "id") == (
-        "INSERT INTO sensor (`id`, `time`, `temperature`) SELECT s.`id`, s.`time`, s.`temperature` FROM stage s "
-        "ON DUPLICATE KEY UPDATE `time` = s.`time`, `temperature` = s.`temperature`")
-    assert upsert_statement("jdbc:derby:memory:x", "sensor", "stage", columns, "id") == (
-        'MERGE INTO sensor t USING stage s ON t."id" = s."id" '
-        'WHEN MATCHED THEN UPDATE SET "time" = s."time", "temperature" = s."temperature" '
-        'WHEN NOT MATCHED THEN INSERT ("id", "time", "temperature") VALUES (s."id", s."time", s."temperature")')
+@pytest.mark.parametrize("url", ["jdbc:mysql://db/test", "jdbc:postgresql://db/test"])
+def test_upsert_statements_update_then_insert(url):
+    con = duckdb.connect()
+    con.execute("CREATE TABLE sensor (id VARCHAR, time VARCHAR, temperature DOUBLE)")
+    con.execute("CREATE TABLE stage (id VARCHAR, time VARCHAR, temperature DOUBLE)")
+    con.executemany("INSERT INTO sensor VALUES (?, ?, ?)", [("s1", "1", 1.0), ("s1", "2", 2.0), ("S1", "3", 3.0), ("old", None, None)])
+    con.executemany("INSERT INTO stage VALUES (?, ?, ?)", [("s1", "9", 9.5), ("new", "8", None), ("s1 ", "7", 7.0)])
+    for _ in range(2):  # a repeated batch changes nothing
+        for statement in upsert_statements(url, "sensor", "stage", ["id", "time", "temperature"], "id"):
+            con.execute(statement.replace("`", '"'))
+        rows = con.execute("SELECT * FROM sensor").fetchall()
+        assert sorted(rows, key=repr) == sorted(
+            [("s1", "9", 9.5), ("s1", "9", 9.5), ("S1", "3", 3.0), ("old", None, None), ("new", "8", None), ("s1 ", "7", 7.0)], key=repr)
+
+
+def test_upsert_compares_bytes_on_mysql():
+    update, insert = upsert_statements("jdbc:mysql://db/test", "sensor", "stage", ["id", "time"], "id")
+    same = "s.`id` = t.`id` AND CAST(s.`id` AS BINARY) = CAST(t.`id` AS BINARY)"
+    assert update == (f"UPDATE sensor t SET `time` = (SELECT s.`time` FROM stage s WHERE {same}) "
+                      f"WHERE EXISTS (SELECT 1 FROM stage s WHERE {same})")
+    assert insert == ("INSERT INTO sensor (`id`, `time`) SELECT s.`id`, s.`time` FROM stage s "
+                      f"WHERE NOT EXISTS (SELECT 1 FROM sensor t WHERE {same})")
+
+
+FEED_JOBS = [
+    ("rising_temperature_alerts", True), ("transform_rolling_reduce", False), ("connect_and_comap", True),
+    ("union_tagged", True), ("table_select_filter", False), ("table_window_count", False), ("sql_window_count", False),
+    ("hash_sink_latest", True), ("search_index_documents", True), ("jdbc_upsert_sensor", True), ("kafka_relay_payload", True),
+]
+
+
+@pytest.mark.parametrize("name,time_as_text", FEED_JOBS)
+def test_feed_jobs_set_bad_messages_aside(spark, tmp_path, name, time_as_text):
+    # Made up for the test: one good message, one with a broken time, one with a broken temperature.
+    feed = spark.createDataFrame([(1, "s1, 5, 20.5"), (2, "s1, 5.5, 20.5"), (3, "s1, 5, --")], "msg_id long, value string")
+    feed.withColumn("received_at", F.timestamp_seconds("msg_id")).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    spark.createDataFrame([], "hash_key string, field string, value string").write.parquet(str(tmp_path / "hash_store.parquet"))
+    spark.createDataFrame([], "id string, time string, temperature double").write.parquet(str(tmp_path / "sensor_sink.parquet"))
+    out = str(tmp_path / "out")
+    deliveries.run_feed_job(getattr(feed_jobs, name), spark, str(tmp_path), out, time_as_text)
+    assert sorted(r.msg_id for r in spark.read.parquet(f"{out}/quarantine").collect()) == ([3] if time_as_text else [2, 3])
+    assert spark.read.parquet(f"{out}/result").columns
 
 
 def test_text_outputs_and_fanout(spark):
