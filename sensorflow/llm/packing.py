@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,25 @@ DIMENSIONS, BITS, BUCKETS = 3, 16, 4096
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# White space that a splitting pattern would give up on, from its first character on.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The text's ids. Very long runs of white space are encoded apart.
+
+    A run's last character belongs to what follows it.
+    """
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start():end]), dtype=np.uint32))
+        at = end
+    parts.append(encoding.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
 def load_encoding(folder: str | None = None) -> tiktoken.Encoding:
     """Byte-level BPE with 50,257 ids, from its rank file in ``folder`` (or TOKENIZER_DIR)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
@@ -97,13 +117,12 @@ def pack_documents(docs: DataFrame, encoding: tiktoken.Encoding, length: int = S
         return {"curve": hilbert_keys(np.array(points).reshape(-1, DIMENSIONS))}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary.value.encode_to_numpy
         sequence, filled = TaskContext.get().partitionId() << 40, 0
         names = ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
         for batch in batches:
             out, size = [], 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(encode(text or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
+                ids = np.append(encode_text(vocabulary.value, text or ""), END_OF_TEXT).astype("<u4")
                 start = 0
                 while start < len(ids):
                     part = ids[start:start + length - filled]

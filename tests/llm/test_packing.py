@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from sensorflow.llm.packing import hilbert_keys, load_encoding, pack_documents
+from sensorflow.llm.packing import encode_text, hilbert_keys, load_encoding, pack_documents
 
 TEXTS = [None, "", " ", "\n\n  \t x", "Hello  world's 12 ½ ٣", "naïve Ünïcode 漢字 \U0001F600\u200d\U0001F525", "a<|endoftext|>b", "e\u0301 \u00a0\u2003 z\u0085\u2028",
          "\x00\x1c\x1f \x7f", "y" * 3000, "one two " * 4000, "don't DON'T we'll"]
@@ -31,6 +31,13 @@ def test_pieces_give_back_every_token(spark):
         assert ends[-1] <= 2048
 
 
+def test_long_runs_of_white_space():
+    tokenizer, encoding = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), load_encoding()
+    for text in ["a" + " " * 250_000 + "b", "a" + " \n" * 60_000 + "b c", "\n" * 150_000, " " * 120_001 + "\nx", "x " + "\t" * 100_000 + " y"]:
+        assert encode_text(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoding.decode(encode_text(encoding, "a" + " " * 1_200_000 + "b").tolist()) == "a" + " " * 1_200_000 + "b"
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "same")] * 3 + [(None, "x")], "doc_id long, text string")
     assert sorted((p.doc_id or 0) for p in pack_documents(docs, load_encoding()).collect()) == [0, 1, 1, 1]
