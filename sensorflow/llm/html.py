@@ -23,7 +23,7 @@ from sensorflow.llm.common import add_columns, load
 # Elements whose content is no text of the page.
 _SKIPPED = "script|style|noscript|template|title|textarea|select|iframe|object|svg|canvas|button"
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)""", re.S | re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data dfn em font i img ins kbd mark q rp rt ruby s "
                     "samp small span strike strong sub sup time tt u var wbr".split())
@@ -37,6 +37,10 @@ _OTHER_NAMES = frozenset("""ad ads advert advertisement advertising banner bread
     newsletter notice pagination popup promo recommended related replies search share sharing sidebar social
     sponsor sponsored subscribe toolbar widget""".split())
 
+# Parts that say nothing about what a heading stands over.
+_NEUTRAL_NAMES = frozenset("area block box count head header heading label list section text title".split())
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+
 CONTENT, NEITHER, OTHER = 1, 0, -1
 
 
@@ -62,6 +66,8 @@ def _place_of(tag: str, attributes: str, outer: int) -> int:
     for found in _NAMES.finditer(attributes):
         for name in (found[1] or found[2] or found[3] or "").lower().split():
             parts = re.split(r"[-_]+", name)
+            if outer == CONTENT and tag in _HEADINGS and not _OTHER_NAMES.union(_NEUTRAL_NAMES).issuperset(parts):
+                continue  # the article's own heading, such as one about a share price
             if parts[0] not in ("has", "with", "no") and not _OTHER_NAMES.isdisjoint(parts):
                 return OTHER
     return CONTENT if tag in _CONTENT_TAGS else outer

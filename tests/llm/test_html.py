@@ -32,3 +32,9 @@ def test_odd_pages(spark):
     assert [texts[i] for i in (1, 2, 3, 4, 5, 8)] == ["", "", TEXT, "cut", "plain < text > here", ""]
     assert texts[6] == " ".join([LONG] * 3000)
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_self_closing_drawings_and_telling_words_in_headings():
+    page = ("<article><h2 class='share-price'>Share price</h2><svg/><p>The price rose by a tenth.</p>"
+            "<h3 class='comments-title'>Comments</h3><svg viewBox='0 0'><text>icon</text></svg><p>It fell later.</p></article>")
+    assert main_text(page, train_tree()) == "Share price The price rose by a tenth. It fell later."
