@@ -66,16 +66,16 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) for every row of ``docs``; ``fp`` is the fingerprint as a signed long."""
+    """(doc_id, text_hash, fp) for every row of ``docs``; ``fp`` is the fingerprint as a signed long."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(x, words) for x in batch["text"].cast(pa.binary()).to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"],
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
                                    "fp": np.array(found, dtype=np.uint64).view(np.int64)})
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(each, "doc_id long, fp long"))
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+            .mapInArrow(each, "doc_id long, text_hash long, fp long"))
 
 
 def _anchor_masks() -> np.ndarray:
@@ -153,15 +153,18 @@ def link_groups(keys: np.ndarray, fps: np.ndarray, max_bits: Closeness) -> tuple
     return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
 
 
-def links_within_keys(keyed: DataFrame, max_bits: Closeness, tile: int = TILE) -> DataFrame:
+def links_within_keys(keyed: DataFrame, max_bits: Closeness, tile: int = TILE, prints: tuple[str, ...] = ("fp",)) -> DataFrame:
     """Edges (a, b) between ``node``s whose ``fp`` are close and who share a ``key``.
 
+    Longer fingerprints may lie in several columns, ``prints``; closeness is then judged by a
+    function of two arrays with these columns as last axis.
+
     A key with over ``tile`` members is only noted at first. Its members are then dealt out:
     they fall into cells, and each pair of cells becomes a group of its own, so no task
     holds more than a few cells of a key.
     """
     found = cut(keyed.repartition("key").sortWithinPartitions("key")
-                .mapInArrow(_linker(["key"], max_bits, tile), "a long, b long"))
+                .mapInArrow(_linker(["key"], max_bits, tile, prints), "a long, b long"))
     large = found.where("b is null").select(F.col("a").alias("key"))
     links = found.where("b is not null")
     if large.isEmpty():
@@ -171,20 +174,20 @@ def links_within_keys(keyed: DataFrame, max_bits: Closeness, tile: int = TILE) -
     dealt = (members.join(cells, "key").withColumn("cell", F.pmod(F.xxhash64("node"), F.col("cells")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
              .select("key", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"),
-                     "node", "fp"))
+                     "node", *prints))
     group = ["key", "low", "high"]
     return links.union(dealt.repartition(*group).sortWithinPartitions(*group)
-                       .mapInArrow(_linker(group, max_bits, None), "a long, b long"))
+                       .mapInArrow(_linker(group, max_bits, None, prints), "a long, b long"))
 
 
-def _linker(group: list[str], max_bits: Closeness, limit: int | None):
+def _linker(group: list[str], max_bits: Closeness, limit: int | None, prints: tuple[str, ...]):
     """Link the members of each group in sorted rows; of larger ones, return the key and null."""
     n = len(group)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, skipped = np.zeros((n + 2, 0), dtype=np.int64), None
+        held, skipped = np.zeros((n + 1 + len(prints), 0), dtype=np.int64), None
         for batch in batches:
-            rows = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in (*group, "node", "fp")])
+            rows = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in (*group, "node", *prints)])
             if skipped is not None:
                 rows = rows[:, rows[0] != skipped]
             held = np.concatenate([held, rows], axis=1)
@@ -203,42 +206,66 @@ def _linker(group: list[str], max_bits: Closeness, limit: int | None):
 
 def _edges(rows: np.ndarray, n: int, max_bits: Closeness) -> pa.RecordBatch:
     changes = (rows[:n, 1:] != rows[:n, :-1]).any(axis=0)
-    a, b = link_groups(np.cumsum(np.r_[False, changes])[:rows.shape[1]], rows[-1], max_bits)
-    pairs = np.unique(np.stack([rows[-2][a], rows[-2][b]]), axis=1)
+    a, b = link_groups(np.cumsum(np.r_[False, changes])[:rows.shape[1]],
+                       rows[n + 1] if len(rows) == n + 2 else rows[n + 1:].T, max_bits)
+    pairs = np.unique(np.stack([rows[n][a], rows[n][b]]), axis=1)
     return pa.record_batch({"a": pairs[0], "b": pairs[1]})
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
-
-    ``fingerprint`` is the SimHash as 16 hex digits. ``component_id`` is the smallest
-    ``doc_id`` that links of at most three differing bits reach. Null and empty texts have
-    fingerprint zero and link like any other. Rows without ``doc_id`` take the component of
-    their fingerprint, null if no row of it has an id. Repeated rows stay repeated.
-    """
+def _grouped(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, text_hash, fp, group, component_id) for every row; ``group`` is one of its group's fingerprints."""
     found = cut(fingerprints(docs, words))
-    distinct = cut(found.groupBy("fp").agg(F.min("doc_id").alias("node")).dropna())
+    distinct = cut(found.groupBy("fp").agg(F.min("doc_id").alias("low")))
 
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps, nodes = (batch[c].to_numpy(zero_copy_only=False) for c in ("fp", "node"))
+            fps = batch["fp"].to_numpy(zero_copy_only=False)
             rows, keys = anchors_of(fps)
             for at in range(0, len(rows), 100_000):
                 part = slice(at, at + 100_000)
-                yield pa.record_batch({"key": keys[part], "node": nodes[rows[part]], "fp": fps[rows[part]]})
+                yield pa.record_batch({"key": keys[part], "node": fps[rows[part]], "fp": fps[rows[part]]})
 
-    keyed = distinct.mapInArrow(copies, "key long, node long, fp long")
+    keyed = distinct.select("fp").mapInArrow(copies, "key long, node long, fp long")
     components = connected_components(contracted(links_within_keys(keyed, MAX_BITS)))
-    of_print = (distinct.join(components, "node", "left")
-                .select("fp", F.coalesce("component", "node").alias("component_id")))
-    return (found.join(of_print, "fp", "left")
-            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+    of_print = (distinct.join(components, distinct["fp"] == components["node"], "left")
+                .select("fp", "low", F.coalesce("component", "fp").alias("group")))
+    lowest = of_print.groupBy("group").agg(F.min("low").alias("component_id"))
+    return found.join(of_print.drop("low").join(lowest, "group"), "fp", "left")
+
+
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+
+    ``fingerprint`` is the SimHash as 16 hex digits. ``component_id`` is the smallest
+    ``doc_id`` that links of at most three differing bits reach. Null and empty texts have
+    fingerprint zero and link like any other. Rows without ``doc_id`` take the component of
+    their fingerprint, null if no row of it has an id. Repeated rows stay repeated.
+    """
+    return _grouped(docs, words).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with only the document of smallest id from each near-duplicate group."""
-    others = near_duplicates(docs, words).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row from each near-duplicate group: the one of smallest id, without id only if all are.
+
+    Of rows that share this id, one stays too, unless their texts belong to other groups.
+    """
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+    found = _grouped(docs, words)
+    kept = found.groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
+    counted = cut(found.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("n")).join(kept, "group"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    repeated = counted.where(is_first & (F.col("n") > 1))
+
+    def of(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        keys = keys.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        return rows.join(keys, (rows["_text"] == keys["_hash"]) & rows["doc_id"].eqNullSafe(keys["_id"]), how)
+
+    if repeated.isEmpty():
+        return of(rows, counted.where(~is_first), "left_anti").select(docs.columns)
+    single = of(rows, counted.where(~is_first | (F.col("n") > 1)), "left_anti")
+    return single.union(of(rows, repeated, "left_semi").dropDuplicates(["doc_id", "_text"])).select(docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

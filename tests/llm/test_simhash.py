@@ -85,3 +85,11 @@ def test_rows_without_id_repeated_rows_and_no_rows(spark):
     assert found == [(0, 0), (0, 4), (4, 4), (4, 4)]
     assert near_duplicates(docs.limit(0)).collect() == []
     assert keep_one_of_each(docs.limit(0)).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "something else here"), (7, "A B C"), (None, "only here"), (None, "only here"), (9, None)]
+    kept = keep_one_of_each(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, fp string"))
+    assert sorted(((r.doc_id or 0), r.text or "") for r in kept.collect()) == [
+        (0, "only here"), (4, "a b c"), (4, "something else here"), (9, "")]
+    assert kept.columns == ["doc_id", "text", "fp"]
