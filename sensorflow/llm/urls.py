@@ -18,6 +18,9 @@ from sensorflow.llm.components import connected_components
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"),
          ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
+# So many rules are written into the query itself.
+FEW_RULES = 200
+
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 # <link rel="canonical" href="..."> and <meta http-equiv="refresh" content="0; url=...">
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
@@ -51,14 +54,24 @@ def usual_form(url: Column) -> Column:
         F.regexp_replace(host_of(url), r"^www\.", ""), page, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
+def absolute(link: Column, url: Column) -> Column:
+    """The address that ``link`` means in a page at ``url``; empty links stay empty."""
+    scheme, site = (F.regexp_extract(url, pattern, 1) for pattern in (r"(?s)^(.*?:)//", r"(?s)^(.*?://[^/?#]*)"))
+    folder = F.regexp_extract(path_of(url), r"(?s)^(.*)/", 1)
+    return (F.when((link == "") | link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link).when(link.startswith("//"), F.concat(scheme, link))
+            .when(link.startswith("/"), F.concat(site, link)).otherwise(F.concat(site, folder, F.lit("/"), link)))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """(a, b) between URLs of the same page, from ``url`` and the links that ``html`` declares.
 
     Every URL is tied to its usual form, and through it to the usual form of the canonical
-    link and of the redirect in the page, where it has them as absolute URLs.
+    link and of the redirect in the page, where it has them.
     """
     own = usual_form(F.col("url"))
-    declared = [usual_form(F.regexp_extract(F.coalesce("html", F.lit("")), p, 1)) for p in (_CANONICAL, _REFRESH)]
+    links = [F.replace(F.regexp_extract(F.coalesce("html", F.lit("")), p, 1), F.lit("&amp;"), F.lit("&"))
+             for p in (_CANONICAL, _REFRESH)]
+    declared = [usual_form(absolute(link, F.col("url"))) for link in links]
     return (pages.select("url", own.alias("a"), F.array(F.col("url"), *declared).alias("to"))
             .select("a", F.explode("to").alias("b")).dropna().distinct())
 
@@ -66,9 +79,18 @@ def alias_links(pages: DataFrame) -> DataFrame:
 def matching_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``urls`` (with ``host`` and ``path``) plus the longest fitting rule as struct ``fits``.
 
-    ``rules`` has ``action``, ``host`` and ``path``. Only distinct hosts meet the rules, by
-    equality with each of their parent domains, so neither table needs to be small.
+    ``rules`` has ``action``, ``host`` and ``path``. Up to ``FEW_RULES`` are held against every
+    URL where it is. Of more, only distinct hosts meet the rules, by equality with each of
+    their parent domains, so neither table needs to be small.
     """
+    few = rules.select("action", "host", "path").limit(FEW_RULES + 1).collect()
+    if len(few) <= FEW_RULES:
+        host, path = F.col("host"), F.col("path")
+        fitting = [F.when(((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path), F.struct(
+            F.lit(len(r.host + r.path)).alias("size"), F.lit(r.action == "allow").alias("allow"),
+            F.lit(r.host + r.path).alias("rule"), F.lit(r.action).alias("action"))) for r in few]
+        none = F.lit(None).cast("struct<size:int,allow:boolean,rule:string,action:string>")
+        return urls.withColumn("fits", F.array_max(F.array(none, *fitting)))
     parts = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(parts)),
                           lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
