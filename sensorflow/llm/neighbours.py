@@ -25,11 +25,11 @@ QUERIES_PER_PASS = 4096
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, embedding, size) of rows with an id and finite components that aren't all zero."""
+    """(vec_id, embedding, size) of rows with an id and finite components that aren't all zero; repeated rows once."""
     return (vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
             .where(F.expr("vec_id is not null and embedding is not null and exists(embedding, x -> x != 0) and "
                           "forall(embedding, x -> x is not null and abs(x) < double('infinity'))"))
-            .withColumn("size", F.size("embedding")))
+            .dropDuplicates(["vec_id", "embedding"]).withColumn("size", F.size("embedding")))
 
 
 def rotation(size: int) -> np.ndarray:

@@ -39,3 +39,10 @@ def test_odd_vectors_and_few_candidates(spark):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
     assert nearest_neighbours(table.limit(0), table).collect() == []
     assert nearest_neighbours(table, table.limit(0)).collect() == []
+
+
+def test_copies_of_a_row_take_one_place(spark):
+    rows = [(0, [0.0, 1.0])] + [(1, [0.0, 2.0])] * 15 + [(n, [0.0, 1.0 + n]) for n in range(2, 14)]
+    table = spark.createDataFrame([(*r, "x") for r in rows], KIND).coalesce(1)
+    found = nearest_neighbours(table, table.where("vec_id = 0")).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(n, n) for n in range(1, 11)]
