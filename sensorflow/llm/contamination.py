@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from sensorflow.llm.common import add_columns, cut, load
 
 WINDOW_WORDS = 10
-# Benchmark text that one pass over the documents searches for; more takes more passes.
-PASS_BYTES = 64_000_000
+# Benchmark text that one pass over the documents searches for; more takes more passes. Its
+# search tables take about 120 times as much memory.
+PASS_BYTES = 8_000_000
 
 # Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
