@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators.quality import late_rows, redelivered, value_quality
-from sensorflow.sources.tables import readings
+from sensorflow.sources.tables import read_table, readings
 
 
 def redelivered_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings that repeat an earlier reading's id, time and temperature."""
-    return redelivered(readings(spark, tables_dir))
+    """Deliveries of a reading that was delivered before: which one came first, and the how-manieth this is.
+
+    Readings are told apart by the sensor's own numbers, so equal readings of a steady sensor
+    don't count.
+    """
+    found = redelivered(read_table(spark, tables_dir, "deliveries"), ("id", "reading_no"), "delivery_id")
+    return found.withColumnRenamed("original_seq", "first_delivery_id")
 
 
 def sensor_value_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,14 +29,10 @@ def late_rows_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REDELIVERED_READINGS_SQL = """
-WITH r AS (
-  SELECT seq, id, time, temperature,
-         row_number() OVER (PARTITION BY id, time, CAST(temperature AS VARCHAR) ORDER BY seq) AS copy_no,
-         first_value(seq) OVER (PARTITION BY id, time, CAST(temperature AS VARCHAR) ORDER BY seq)
-           AS original_seq
-  FROM readings
-)
-SELECT seq, id, time, temperature, original_seq, copy_no FROM r WHERE copy_no > 1
+SELECT delivery_id, id, reading_no, min(delivery_id) OVER reading AS first_delivery_id,
+       row_number() OVER (reading ORDER BY delivery_id) AS copy_no
+FROM deliveries WINDOW reading AS (PARTITION BY id, reading_no)
+QUALIFY copy_no > 1
 """
 LATE_ROWS_SQL = """
 WITH r AS (
