@@ -1,6 +1,6 @@
 import random
 
-from sensorflow.llm.components import connected_components, contracted
+from sensorflow.llm.components import connected_components, contracted, whole_number_components
 from tests.llm.models import components
 
 
@@ -17,7 +17,10 @@ def test_random_graph_and_long_chain(spark):
     edges = spark.createDataFrame(pairs, "a long, b long")
     assert _found(edges) == want
     assert _found(contracted(edges.repartition(5), held=20)) == want
+    for held in (20, 200, 1_000_000):
+        assert {r.node: r.component for r in whole_number_components(edges.repartition(5), held).collect()} == want
 
 
 def test_no_edges(spark):
     assert _found(spark.createDataFrame([], "a long, b long")) == {}
+    assert whole_number_components(spark.createDataFrame([], "a long, b long")).collect() == []
