@@ -1,7 +1,7 @@
 """A key-value store and a search index kept as files, with the clients that delivery jobs use.
 
 They stand in for real stores where none is at hand, such as a trial run: every client writes
-one file of entries, named for its batch, and the newest batch of an entry counts.
+files of entries in a folder named for its batch, and the newest batch of an entry counts.
 """
 
 from __future__ import annotations
@@ -14,10 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ENTRIES = "store string, name string, entry string, value string"
+#: Entries that a client holds at most before it writes them to a file.
+FILE_ENTRIES = 100_000
 
 
 class FolderClient:
-    """Writes what it is given to ``folder`` when it is closed, as entries of batch ``batch_id``."""
+    """Writes what it is given to ``folder``, as entries of batch ``batch_id``.
+
+    Each file is written whole. What a failed task has written is written again by its next try,
+    as the same entries of the same batch.
+    """
 
     def __init__(self, folder: str, batch_id: int):
         self.folder, self.batch_id = folder, batch_id
@@ -31,8 +37,13 @@ class FolderClient:
 
     def _add(self, store: str, name: str, entries) -> None:
         self.lines += [json.dumps({"store": store, "name": name, "entry": e, "value": v}) for e, v in entries]
+        if len(self.lines) >= FILE_ENTRIES:
+            self._write()
 
     def close(self) -> None:
+        self._write()
+
+    def _write(self) -> None:
         if self.lines:
             storage, path = (fs.FileSystem.from_uri(self.folder) if "://" in self.folder
                              else (fs.LocalFileSystem(), self.folder))
@@ -40,6 +51,7 @@ class FolderClient:
             storage.create_dir(path)
             with storage.open_output_stream(f"{path}/{uuid.uuid4().hex}.json") as out:
                 out.write("\n".join(self.lines).encode())
+            self.lines = []
 
 
 def folder_entries(spark: SparkSession, folder: str) -> DataFrame:

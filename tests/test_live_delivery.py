@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.jobs import custom_jobs, feed_jobs, live_delivery, stream_jobs, word_jobs
+from sensorflow.sinks import folder_stores
 from sensorflow.sinks.custom import FolderStoreWriter, _Tasks, export
 from sensorflow.streaming.runner import StreamJob
 from tests.conftest import data_dir
@@ -143,3 +144,13 @@ def test_timed_saves_give_the_same_results(spark, tables):
     routed = stream_jobs.cold_side_output_stream(spark, tables, save_every="1 second")
     batch = feed_jobs.cold_side_output(spark, tables)
     assert _bag(routed, batch.columns) == _bag(batch, batch.columns)
+
+
+def test_store_files_are_written_while_entries_arrive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_stores, "FILE_ENTRIES", 10)
+    client = folder_stores.FolderClient(str(tmp_path / "stores"), 0)
+    for start in range(0, 35, 5):
+        client.bulk_index("sensor", [{"id": "s"}] * 5, [str(n) for n in range(start, start + 5)])
+        assert len(client.lines) < 10
+    client.close()
+    assert sorted(int(r.entry) for r in folder_stores.folder_entries(spark, str(tmp_path / "stores")).collect()) == list(range(35))
