@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.jobs.reading_state import latest_reading_per_sensor
 from sensorflow.operators.quality import GLITCH_VALUE, STUCK_VALUE
 from sensorflow.sources.tables import read_table, readings
 
+#: Seconds of a sensor that one ordered group fills.
+SPAN = 300
+
 
 def store_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether table ``sensor`` and hash ``sensor_temperature`` hold each sensor's latest reading.
@@ -41,15 +44,23 @@ def regular_temperature_series(spark: SparkSession, tables_dir: str, hold: int =
     """One temperature per sensor and second; the last one stands for up to ``hold`` seconds.
 
     Faulty values are left out. Output: ``id, time, temperature, age`` (seconds since the
-    reading). A second takes part in a few groups only, so a busy sensor is no hot key.
+    reading). A sensor's seconds are filled in spans of ``SPAN``, so a busy sensor is no hot
+    key; a reading that is held beyond its span also takes part in the next.
     """
-    t = F.col("temperature")
+    t, time, span = F.col("temperature"), F.col("time"), F.col("_span")
     usable = t.isNotNull() & ~F.isnan(t) & (F.abs(t) < float("inf")) & ~t.isin(GLITCH_VALUE, STUCK_VALUE)
     seconds = readings(spark, tables_dir).where(usable).groupBy("id", "time").agg(F.max_by("temperature", "seq").alias("temperature"))
-    held = seconds.select("id", "temperature", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hold - 1).cast("long"))).alias("age"),
-                          F.col("time").alias("_read"))
-    return (held.groupBy("id", (F.col("_read") + F.col("age")).alias("time"))
-            .agg(F.min_by(F.struct("temperature", "age"), "age").alias("_best")).select("id", "time", "_best.*"))
+
+    def span_of(second: Column) -> Column:
+        return second - F.pmod(second, F.lit(SPAN))
+
+    spans = F.sequence(span_of(time), span_of(time + hold - 1), F.lit(SPAN).cast("long"))
+    following = F.lead("time").over(Window.partitionBy("id", "_span").orderBy("time"))
+    last_age = F.when(time.isNull(), 0).otherwise(F.least(F.lit(hold - 1), following - time - 1))
+    held = (seconds.select("*", F.explode_outer(spans).alias("_span")).withColumn("_last", last_age.cast("long"))
+            .select("id", "time", "temperature", "_span", F.explode(F.sequence(F.lit(0).cast("long"), "_last")).alias("age")))
+    return (held.where(span_of(time + F.col("age")).eqNullSafe(span))
+            .select("id", (time + F.col("age")).alias("time"), "temperature", "age"))
 
 
 STORE_DRIFT_SQL = """

@@ -6,7 +6,7 @@ from datetime import timedelta
 import duckdb
 import pytest
 
-from sensorflow.jobs import custom_jobs, feed_jobs, site_jobs, stream_jobs
+from sensorflow.jobs import audit_jobs, custom_jobs, feed_jobs, site_jobs, stream_jobs
 from tests.conftest import data_dir
 
 
@@ -62,3 +62,16 @@ def test_user_reduce_per_window(spark, tables):
              repr(nan if any(x != x for x in v) else max(v)), repr(v[-1]), len(v)) for (i, s), v in windows.items()}
     got = [(*r[:3], *map(repr, r[3:7]), r[7]) for r in custom_jobs.user_reduce_per_window(spark, tables).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_regular_series_holds_readings_across_spans_and_groups_them_before_filling(spark, tmp_path):
+    times = {"a": [0, 297, 298, 303, 599, 700], "b": [-2, 299, 600]}
+    rows = [(n, i, t, float(t + 1000)) for n, (i, t) in enumerate((i, t) for i, seen in times.items() for t in seen)]
+    spark.createDataFrame(rows, "seq long, id string, time long, temperature double").write.parquet(str(tmp_path / "readings.parquet"))
+    want = {(i, s, float(last + 1000), s - last) for i, seen in times.items() for t in seen for s in range(t, t + 5)
+            for last in [max(x for x in seen if x <= s)]}
+    found = audit_jobs.regular_temperature_series(spark, str(tmp_path))
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(want) and set(got) == want
+    # Sorting each reading once for every second that it fills takes several times the memory.
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
