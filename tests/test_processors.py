@@ -2,7 +2,9 @@
 
 import random
 import time
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,13 @@ def test_table_function_returns_any_number_of_rows(spark):
     lines = spark.createDataFrame([("a1b22",), ("none",), (None,), ("7",), ("7",)], "line string")
     found = sorted(map(tuple, expand_rows(lines, "line", Digits, "at int, digit int").collect()))
     assert found == [(0, 7), (0, 7), (1, 1), (3, 2), (4, 2)]
+
+
+@pytest.mark.parametrize("alarm", [SilenceAlarm()])
+def test_alarm_functions_return_nothing_for_a_key_without_alarm(alarm):
+    handle = Mock()
+    state = handle.getValueState.return_value
+    state.exists.return_value, state.get.return_value = False, None
+    alarm.init(handle)
+    rows = pd.DataFrame({"seq": [2, 1], "clock_us": [10, 5], "temperature": [1.0, 2.0]})
+    assert list(alarm.handleInputRows(("quiet",), iter([rows]), None)) == []
