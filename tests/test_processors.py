@@ -94,7 +94,7 @@ def test_table_function_returns_any_number_of_rows(spark):
     assert found == [(0, 7), (0, 7), (1, 1), (3, 2), (4, 2)]
 
 
-@pytest.mark.parametrize("alarm", [SilenceAlarm()])
+@pytest.mark.parametrize("alarm", [SilenceAlarm(), RisingAlarm()])
 def test_alarm_functions_return_nothing_for_a_key_without_alarm(alarm):
     handle = Mock()
     state = handle.getValueState.return_value
