@@ -7,6 +7,7 @@ import re
 import pytest
 
 from sensorflow.jobs import feed_jobs, reading_delivery, reading_state, reading_windows, word_jobs
+from sensorflow.plans.keyed_scan import first_value, keyed_scan, previous_value
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow",
@@ -62,3 +63,10 @@ def test_scans_are_pruned_and_filtered(spark):
     assert schemas and all("arrived_at" not in s and "time" not in s.replace("temperature", "")
                            for s in schemas)
     assert "PushedFilters: [IsNotNull(temperature)" in plan
+
+
+def test_summaries_of_split_keys_need_no_sorting(spark):
+    rows = spark.range(4000).selectExpr("id AS seq", "'hot' AS id", "id * 2 AS time")
+    found = keyed_scan(rows, "id", "seq", [first_value("time", "first"), previous_value("time", "before")], max_group_rows=500)
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.seq, r.first, r.before) for r in found.collect()} == {(i, 0, 2 * i - 2 if i else None) for i in range(4000)}
