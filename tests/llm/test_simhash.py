@@ -93,3 +93,17 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(((r.doc_id or 0), r.text or "") for r in kept.collect()) == [
         (0, "only here"), (4, "a b c"), (4, "something else here"), (9, "")]
     assert kept.columns == ["doc_id", "text", "fp"]
+
+
+def test_a_group_with_few_links_is_compared_at_once():
+    fps = np.random.default_rng(4).integers(1 << 62, size=300)
+    fps[200:] = fps[:100] ^ 1
+    compared = []
+
+    def close(a, b):
+        compared.append(1)
+        return np.bitwise_count(a ^ b) <= 3
+
+    a, b = link_groups(np.zeros(300, dtype=np.int64), fps, close)
+    assert sorted(zip(a.tolist(), b.tolist())) == [(i, 200 + i) for i in range(100)]
+    assert len(compared) == 1
