Keyed folds: reduce each partition's rows once

Symptom: user_reduce_per_window called the user's function about twice for every row, and Python took most of its time.
Evidence: On 0.07 GB, two stages of 12 tasks each ran Python over all 6.5 million rows: one only for the first and last key of each partition, one for the result.
Fix: With one result per key, a single pass now reduces each partition. Only the first and last key of each partition are joined afterwards, and the results are kept in the checkpoint folder instead of the sorted rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2206 -> 952 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 50 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11934 -> 4427 s, shuffle 9.55 -> 9.55 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 5.91 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2170 -> 872 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sensorflow.session import fixed, ship_package
 
@@ -54,13 +54,19 @@ def keyed_fold(df: DataFrame, join: Join, output_schema: str, key: str | list[st
     """
     ship_package(df.sparkSession)
     keys = [key] if isinstance(key, str) else list(key)
-    rows = fixed(df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order))
-    # One or two partial results for each partition.
-    ends = [r.asDict() for r in rows.mapInArrow(_ends(join, keys, to_arrow_schema(df.schema)),
-                                                StructType([*df.schema]).add("_part", IntegerType())).collect()]
-    carried, unfinished = _carried(ends, join, keys)
+    rows = df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
     schema = StructType.fromDDL(output_schema)
-    return rows.mapInArrow(_folded(join, keys, carried, unfinished, emit, to_arrow_schema(schema)), schema)
+    partial = StructType([StructField(f.name, f.dataType) for f in df.schema]).add("_part", IntegerType())
+    arrow = to_arrow_schema(partial)
+    if emit == "last":
+        results = fixed(rows.mapInArrow(_reduced(join, keys, arrow), partial))
+        _, shared = _joined(results, join, keys)
+        last = df.sparkSession.createDataFrame(pa.Table.from_pylist(shared, arrow), partial)
+        return (results.where(F.col("_part").isNull()).unionByName(last)
+                .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]))
+    rows = fixed(rows)
+    carried, _ = _joined(rows.mapInArrow(_reduced(join, keys, arrow, ends_only=True), partial), join, keys)
+    return rows.mapInArrow(_running(join, keys, carried, to_arrow_schema(schema)), schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[bool, dict]]:
@@ -73,56 +79,62 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[
             current = this
 
 
-def _ends(join: Join, keys: list[str], schema: pa.Schema):
-    """The results of a partition's first and last key, which neighbours may share."""
+def _reduced(join: Join, keys: list[str], schema: pa.Schema, ends_only: bool = False):
+    """One result for each key of a partition.
+
+    Its first and last key, which neighbours may share, are marked with the partition's number.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = result = None
+        part = TaskContext.get().partitionId()
+        result, mark, out = None, part, []
         for starts, row in _runs(batches, keys):
-            if starts and result is not None and first is None:
-                first = result
-            result = row if starts else join(result, row)
-        found = [{**r, "_part": TaskContext.get().partitionId()} for r in (first, result) if r is not None]
-        yield pa.RecordBatch.from_pylist(found, schema.append(pa.field("_part", pa.int32())))
+            if not starts:
+                result = join(result, row)
+                continue
+            if result is not None:
+                if mark is not None or not ends_only:
+                    out.append({**result, "_part": mark})
+                mark = None
+            result = row
+            if len(out) >= 10_000:
+                yield pa.RecordBatch.from_pylist(out, schema)
+                out = []
+        if result is not None:
+            out.append({**result, "_part": part})
+        yield pa.RecordBatch.from_pylist(out, schema)
 
     return each
 
 
-def _carried(ends: list[dict], join: Join, keys: list[str]) -> tuple[dict[int, dict], set[int]]:
-    """By partition, the result so far of its first key; and partitions whose last key goes on."""
-    by_part: dict[int, list[dict]] = {}
-    for end in ends:
-        by_part.setdefault(end.pop("_part"), []).append(end)
-    carried, unfinished, before, result = {}, set(), None, None
-    for part in sorted(by_part):
-        first, last = by_part[part][0], by_part[part][-1]
-        if result is not None and all(result[k] == first[k] for k in keys):
-            carried[part] = result
-            unfinished.add(before)
-        alone = len(by_part[part]) == 1 and part in carried
-        before, result = part, join(result, last) if alone else last
-    return carried, unfinished
+def _joined(results: DataFrame, join: Join, keys: list[str]) -> tuple[dict[int, dict], list[dict]]:
+    """By partition, what earlier ones found for its first key; and the whole results of all marked keys."""
+    # One or two partial results for each partition.
+    ends = results.where(F.col("_part").isNotNull()).toArrow().to_pylist()
+    carried, whole = {}, []
+    for end in sorted(ends, key=lambda e: e["_part"]):
+        part = end.pop("_part")
+        if whole and all(whole[-1][k] == end[k] for k in keys):
+            carried[part] = whole[-1]
+            whole[-1] = join(whole[-1], end)
+        else:
+            whole.append(end)
+    return carried, whole
+
 
+def _running(join: Join, keys: list[str], carried: dict[int, dict], schema: pa.Schema):
+    """The result after each row of a partition."""
 
-def _folded(join: Join, keys: list[str], carried: dict[int, dict], unfinished: set[int], emit: str, schema: pa.Schema):
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        result, out = carried.get(part), []
+        result, out = carried.get(TaskContext.get().partitionId()), []
         goes_on = result is not None
         for starts, row in _runs(batches, keys):
-            if starts and not goes_on:
-                if emit == "last" and result is not None:
-                    out.append(result)
-                result = row
-            else:
-                result, goes_on = join(result, row), False
-            if emit == "every":
-                out.append(result)
+            result = row if starts and not goes_on else join(result, row)
+            goes_on = False
+            out.append(result)
             if len(out) >= 10_000:
                 yield _batch(out, schema)
                 out = []
-        if emit == "last" and result is not None and part not in unfinished:
-            out.append(result)
         yield _batch(out, schema)
 
     return each

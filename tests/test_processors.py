@@ -82,6 +82,21 @@ def test_user_reduce_of_a_hot_key_runs_in_many_tasks(spark, emit):
     assert keyed_fold(df.limit(0), join_extremes, schema, emit=emit).collect() == []
 
 
+def test_user_reduce_joins_each_row_once(spark):
+    joined = spark.sparkContext.accumulator(0)
+
+    def join(earlier, later):
+        joined.add(1)
+        return {**earlier, "last": later["last"], "cnt": earlier["cnt"] + later["cnt"]}
+
+    ids = ["hot" if i % 3 else [None, "", "a", "b"][i % 4] for i in range(3000)]
+    df = spark.createDataFrame([(i, key, i, 1) for i, key in enumerate(ids)], "seq long, id string, last long, cnt long")
+    found = keyed_fold(df.repartition(5), join, "id string, last long, cnt int", emit="last").collect()
+    want = {key: (2999 - ids[::-1].index(key), ids.count(key)) for key in ids}
+    assert len(found) == len(want) and {r.id: (r.last, r.cnt) for r in found} == want
+    assert joined.value == len(ids) - len(want)
+
+
 def test_table_function_returns_any_number_of_rows(spark):
     class Digits:
         def eval(self, text: str):
