Keyed folds: turn columns instead of single values into Python rows

Symptom: In user_reduce_per_window, preparing rows for the user's function took more time than the function itself.
Evidence: For a batch of 10,000 rows with nine columns, Arrow's own conversion to dicts takes about 6 microseconds a row, the function 3.
Fix: Columns of numbers and texts without nulls are converted as a whole through NumPy. Other types and columns with nulls are converted as before, and the function gets the same values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2206 -> 952 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 50 -> 36 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11934 -> 4427 s, shuffle 9.55 -> 9.55 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 5.91 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2170 -> 872 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -69,11 +69,21 @@ def keyed_fold(df: DataFrame, join: Join, output_schema: str, key: str | list[st
     return rows.mapInArrow(_running(join, keys, carried, to_arrow_schema(schema)), schema)
 
 
+def _values(column: pa.Array) -> list:
+    """A column's Python values. Through NumPy, numbers and texts without nulls take far less time."""
+    kind = column.type
+    if column.null_count == 0 and (pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_string(kind)):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[bool, dict]]:
     """Every row, and whether it starts another key."""
     current = None
     for batch in batches:
-        for row in batch.to_pylist():
+        names = batch.schema.names
+        for values in zip(*map(_values, batch.columns)):
+            row = dict(zip(names, values))
             this = [row[k] for k in keys]
             yield this != current, row
             current = this

@@ -1,5 +1,6 @@
 """User functions with state and timers, and reduce functions, against plain Python."""
 
+import datetime
 import random
 import time
 from unittest.mock import Mock
@@ -97,6 +98,24 @@ def test_user_reduce_joins_each_row_once(spark):
     assert joined.value == len(ids) - len(want)
 
 
+def test_user_reduce_gets_plain_values_of_every_type(spark):
+    seen = spark.sparkContext.accumulator(0)
+    columns = "seq long, id string, small int, text string, value double, flag boolean, day date, at timestamp, parts array<int>"
+    day, at = datetime.date(2024, 2, 29), datetime.datetime(2024, 2, 29, 1, 2, 3)
+    full, gaps = (7, "x", 1.5, True, day, at, [1, 2]), (None,) * 7
+
+    def join(earlier, later):
+        kinds = [type(earlier[c]).__name__ for c in ("seq", "id", "small", "text", "value", "flag", "day", "at", "parts")]
+        seen.add(kinds == (["int", "str", "int", "str", "float", "bool", "date", "datetime", "list"] if earlier["id"] == "full"
+                           else ["int", "str"] + ["NoneType"] * 7))
+        return later
+
+    for key, values in (("full", full), ("gaps", gaps)):
+        df = spark.createDataFrame([(i, key, *values) for i in range(4)], columns).coalesce(1)
+        assert [tuple(r) for r in keyed_fold(df, join, columns, emit="last").collect()] == [(3, key, *values)]
+    assert seen.value == 6
+
+
 def test_table_function_returns_any_number_of_rows(spark):
     class Digits:
         def eval(self, text: str):
