@@ -7,6 +7,7 @@ import re
 import pytest
 
 from sensorflow.jobs import feed_jobs, reading_delivery, reading_state, reading_windows, word_jobs
+from sensorflow.plans import chunks
 from sensorflow.plans.keyed_scan import first_value, keyed_scan, previous_value
 from tests.conftest import data_dir
 
@@ -70,3 +71,13 @@ def test_summaries_of_split_keys_need_no_sorting(spark):
     found = keyed_scan(rows, "id", "seq", [first_value("time", "first"), previous_value("time", "before")], max_group_rows=500)
     assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
     assert {(r.seq, r.first, r.before) for r in found.collect()} == {(i, 0, 2 * i - 2 if i else None) for i in range(4000)}
+
+
+@pytest.mark.parametrize("count", [100_000, 100_003])
+def test_bounds_of_ordinary_inputs_take_one_pass(spark, monkeypatch, count):
+    monkeypatch.setattr(chunks, "chunk_bounds", lambda *_: pytest.fail("read the input a second time"))
+    rows = spark.range(count).withColumnRenamed("id", "seq")
+    total, limit, bounds = chunks.plan_bounds(rows, "seq")
+    parts = chunks.with_chunk(rows, "seq", bounds, "part").groupBy("part").count().collect()
+    assert total == count and len(parts) == 2 * chunks.parallelism_of(rows)
+    assert max(r["count"] for r in parts) < 1.2 * limit
